@@ -34,7 +34,8 @@ def _norm(v, places=9):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        # Fractional-day timestamps may differ by a microsecond of float rounding.
+        return round(v.replace(tzinfo=dt.timezone.utc).timestamp(), 3)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
@@ -48,13 +49,30 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, (list, tuple)) else str(x)) for x in row)
 
 
-def rows_equal(spark_df, duck_result, places=6):
-    """Compares a Spark DataFrame with a DuckDB result as multisets of rows, by column name."""
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_equal(spark_df, duck_result, places=6, rel=1e-9):
+    """Compares a Spark DataFrame with a DuckDB result as multisets of rows, by column name.
+
+    Rows are ordered by their values rounded to ``places`` and then compared
+    with a relative tolerance ``rel`` on floating-point values.
+    """
     cols, drows = duck_result
     names = spark_df.columns
     assert [c.lower() for c in names] == [c.lower() for c in cols], (names, cols)
-    s = sorted((tuple(_norm(v, places) for v in r) for r in spark_df.collect()), key=_key)
-    d = sorted((tuple(_norm(v, places) for v in r) for r in drows), key=_key)
+    s = [tuple(_norm(v, 15) for v in r) for r in spark_df.collect()]
+    d = [tuple(_norm(v, 15) for v in r) for r in drows]
     assert len(s) == len(d), f"row count {len(s)} != {len(d)}"
-    for a, b in zip(s, d):
-        assert a == b, f"{a} != {b}"
+
+    def order(rows):
+        return sorted(rows, key=lambda r: _key(tuple(_norm(v, places) if isinstance(v, (float, tuple)) else v
+                                                       for v in r)))
+
+    for a, b in zip(order(s), order(d)):
+        assert _close(a, b, rel), f"{a} != {b}"

@@ -140,7 +140,8 @@ def same_day_offsets(flows: DataFrame, k: int = 10) -> DataFrame:
 def same_day_offset_summary(flows: DataFrame, large: float = 10_000.0, top: int = 3) -> DataFrame:
     """Over all same-day groups: count, total offset, large groups and busiest currencies."""
     groups = same_day_groups(flows)
-    per_ccy = groups.groupBy("currency").agg(F.count(F.lit(1)).alias("n"))
+    per_ccy = groups.groupBy("currency").agg(F.count(F.lit(1)).alias("n")) \
+        .orderBy(F.col("n").desc(), F.col("currency").asc()).limit(top)
     ranked = per_ccy.agg(
         F.slice(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), "currency"))),
                             lambda s: s["currency"]), 1, top).alias("top_currencies"))

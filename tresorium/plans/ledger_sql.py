@@ -114,7 +114,7 @@ u AS (
 SELECT week_start, type, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, count(*) AS invoice_count
 FROM u GROUP BY 1, 2"""
 
-_BY_CURRENCY = """
+BY_CURRENCY = """
 by_ccy AS (
   SELECT CAST((expected_date - DATE '2024-07-01') // 7 AS INTEGER) AS bucket, currency,
          CAST(coalesce(sum(amount) FILTER (WHERE flow_type = 'outflow'), 0) AS DECIMAL(28,2)) AS outflow,
@@ -128,9 +128,9 @@ netting AS (
          abs(inflow - outflow) AS residual
   FROM by_ccy)"""
 
-NETTING_BY_CURRENCY_SQL = f"WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_BY_CURRENCY} SELECT * FROM netting"
+NETTING_BY_CURRENCY_SQL = f"WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {BY_CURRENCY} SELECT * FROM netting"
 
-_BY_BUCKET = """
+BY_BUCKET = """
 spine AS (SELECT CAST(b AS INTEGER) AS bucket FROM range(0, 5) t(b)),
 bb AS (
   SELECT s.bucket,
@@ -144,10 +144,10 @@ by_bucket AS (
   SELECT *, CASE WHEN gross = 0 THEN 0.0 ELSE CAST("offset" AS DOUBLE) / CAST(gross AS DOUBLE) END AS efficiency
   FROM bb)"""
 
-NETTING_BY_BUCKET_SQL = (f"WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_BY_CURRENCY}, {_BY_BUCKET} "
+NETTING_BY_BUCKET_SQL = (f"WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {BY_CURRENCY}, {BY_BUCKET} "
                          "SELECT * FROM by_bucket")
 
-NETTING_SUMMARY_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_BY_CURRENCY}, {_BY_BUCKET},
+NETTING_SUMMARY_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {BY_CURRENCY}, {BY_BUCKET},
 s AS (
   SELECT CAST(sum("offset") AS DECIMAL(28,2)) AS total_offset, CAST(sum(residual) AS DECIMAL(29,2)) AS total_residual,
          CAST(sum(gross) AS DECIMAL(28,2)) AS total_gross,
@@ -161,13 +161,13 @@ SELECT total_offset, total_residual, total_gross, efficiency, 2 * efficiency AS
        best[1:3] AS best_buckets, bucket_count
 FROM e"""
 
-NETTING_LATEST_BUCKET_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_BY_CURRENCY}
+NETTING_LATEST_BUCKET_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {BY_CURRENCY}
 SELECT currency, outflow, inflow, "offset",
        CASE WHEN inflow + outflow = 0 THEN NULL
             ELSE 100.0 * CAST("offset" AS DOUBLE) / CAST(inflow + outflow AS DOUBLE) END AS netted_pct
 FROM netting WHERE bucket = 4"""
 
-_SAME_DAY = """
+SAME_DAY = """
 daily AS (
   SELECT expected_date AS date, currency,
          CAST(coalesce(sum(amount) FILTER (WHERE flow_type = 'inflow'), 0) AS DECIMAL(28,2)) AS inflow,
@@ -175,13 +175,13 @@ daily AS (
   FROM flows GROUP BY 1, 2),
 groups AS (SELECT *, least(inflow, outflow) AS "offset" FROM daily WHERE inflow > 0 AND outflow > 0)"""
 
-SAME_DAY_OFFSETS_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_SAME_DAY}
+SAME_DAY_OFFSETS_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {SAME_DAY}
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY "offset" DESC, date, currency) AS INTEGER) AS rank,
          date, currency, inflow, outflow, "offset" FROM groups)
 WHERE rank <= 10"""
 
-SAME_DAY_OFFSET_SUMMARY_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {_SAME_DAY},
+SAME_DAY_OFFSET_SUMMARY_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {FLOWS_30}, {SAME_DAY},
 c AS (SELECT currency, count(*) AS n FROM groups GROUP BY currency),
 t AS (SELECT coalesce(list(currency ORDER BY n DESC, currency), []) AS l FROM c)
 SELECT count(*) AS group_count, CAST(coalesce(sum("offset"), 0) AS DECIMAL(28,2)) AS total_offset,
