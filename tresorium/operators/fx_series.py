@@ -370,3 +370,18 @@ def usd_equivalent(ledger: DataFrame, quotes: DataFrame, clean: DataFrame, date_
         usd.alias("usd_amount"),
     )
 
+
+
+def drift_curve(calendar: DataFrame, as_of: dt.date, steps: int = 30, mean_error: float = 0.02) -> DataFrame:
+    """Stand-in forecast curve at ``as_of`` for every pair with 30 calendar days of history.
+
+    Rows ``(currency_pair, step, current_rate, predicted_rate, mean_error,
+    volatility)`` for steps 1 to ``steps``, the prediction carrying the last
+    30 days' drift forward.
+    """
+    pairs = calendar.select("currency_pair").distinct().withColumn("as_of", F.lit(as_of))
+    a = anchor(pairs, calendar, "as_of").filter(F.col("calendar_days") >= MIN_CALENDAR_ROWS)
+    return a.select("currency_pair", "r", "r30", "vol", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step")) \
+        .select("currency_pair", "step", F.col("r").alias("current_rate"),
+                drift_forecast(F.col("step")).alias("predicted_rate"),
+                F.lit(mean_error).alias("mean_error"), F.col("vol").alias("volatility"))
