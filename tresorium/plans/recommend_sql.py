@@ -4,9 +4,14 @@ from tresorium.plans.behavior_sql import AP_PROFILES
 from tresorium.plans.fx_sql import CALENDAR
 from tresorium.plans.ledger_sql import CURRENT_AP, CURRENT_AR
 
-OPTIONS = """
+REQUESTS = """
 req AS (SELECT request_id, invoice_id, vendor, amount, upper(trim(currency)) AS c, due_date,
-               coalesce(len(payment_options), 0) = 0 AS is_default, payment_options AS po FROM payment_requests),
+               coalesce(len(payment_options), 0) = 0 AS is_default, payment_options AS po FROM payment_requests)"""
+
+
+def options(requests: str) -> str:
+    """Options of the requests defined by the CTE text ``requests`` (named ``req``)."""
+    return f"""{requests},
 opt0 AS (
   SELECT request_id, invoice_id, vendor, amount, c, due_date, is_default,
          unnest(CASE WHEN is_default THEN [due_date, due_date + 3, due_date + 7, due_date + 14] ELSE po END)
@@ -15,7 +20,15 @@ opt0 AS (
   FROM req),
 opt AS (SELECT *, CAST(option_date - due_date AS INTEGER) AS delay FROM opt0)"""
 
-SCORED = f"""{OPTIONS},
+
+OPTIONS = options(REQUESTS)
+
+
+def scored(requests: str) -> str:
+    return SCORED_TEMPLATE.replace("{OPTIONS}", options(requests))
+
+
+SCORED_TEMPLATE = """{OPTIONS},
 pairs AS (SELECT DISTINCT currency_pair FROM fx_quotes),
 pm AS (SELECT c, CASE WHEN c <> 'USD' AND 'USD/' || c IN (SELECT currency_pair FROM pairs) THEN 'USD/' || c
                       WHEN c <> 'USD' AND c || '/USD' IN (SELECT currency_pair FROM pairs) THEN c || '/USD' END AS fx_pair
@@ -77,6 +90,8 @@ scored AS (
   FROM (SELECT *, 0.4 * fx_score + 0.3 * netting_score + 0.2 * behavior_score + 0.1 * (1 - relative_cost)
                     AS composite FROM sc))"""
 
+SCORED = scored(REQUESTS)
+
 _BASE = f"{CURRENT_AP}, {CURRENT_AR}, {AP_PROFILES}, {CALENDAR}, {SCORED}"
 
 PAYMENT_OPTIONS_SQL = f"""WITH {OPTIONS}
