@@ -58,3 +58,33 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, table: str) -> str:
     """A new, unique folder for one written table inside the shared folder."""
     return os.path.join(shared_dir(spark), "tables", table, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (once per application).
+
+    Grouped pandas functions run in executor-side Python processes, which
+    need the package just as ``--py-files`` would provide it.  The package is
+    zipped from its installed location and registered with ``addPyFile``.
+    """
+    import zipfile
+
+    import tresorium
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(tresorium.__file__))
+    folder = tempfile.mkdtemp(prefix="tresorium-pyfiles-")
+    archive = os.path.join(folder, "tresorium.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
