@@ -1,0 +1,312 @@
+"""Regression trees for per-key FX models (NumPy only), with exact tree Shapley values.
+
+Used inside grouped Spark jobs, one small training set (hundreds to a few
+thousand rows, 19 features) per group.  Features are binned into at most 32
+quantile bins, as Spark MLlib's tree learners do, and a tree grows level by
+level: one weighted histogram per level gives every node's best split at
+once.
+
+Shapley values follow the path-dependent definition: with a subset ``S`` of
+features known, the expected prediction follows ``x`` at splits on known
+features and weights both children by their training cover otherwise.  For
+one leaf with path features ``P`` (``d`` of them), ``o_j`` whether ``x``
+satisfies every split on feature ``j`` and ``z_j`` the product of its cover
+fractions, the leaf contributes to feature ``i`` in ``P``
+
+    value * (o_i - z_i) * sum_k c_k * k! (d - 1 - k)! / d!
+
+where ``c_k`` are the coefficients of ``prod_{j in P, j != i} (o_j t + z_j)``.
+Summed over leaves this gives the exact Shapley values of that game, and
+``expected value + sum of values = prediction``.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+MAX_BINS = 32
+
+
+def bin_edges(x: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Per feature, the split thresholds (at most ``max_bins - 1`` distinct quantiles)."""
+    qs = np.linspace(0, 1, max_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def apply_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin index per value: ``b`` means ``edges[b-1] < x <= edges[b]``."""
+    out = np.empty(x.shape, dtype=np.int64)
+    for j, e in enumerate(edges):
+        out[:, j] = np.searchsorted(e, x[:, j], side="left")
+    return out
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray     # -1 at leaves
+    threshold: np.ndarray   # bin: go left when bin <= threshold
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray       # weighted training rows reaching the node
+    gain: np.ndarray        # weighted squared-error decrease of the split (0 at leaves)
+    depth: np.ndarray
+    parent: np.ndarray
+    is_left: np.ndarray
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        node = np.zeros(bins.shape[0], dtype=np.int64)
+        for _ in range(int(self.depth.max()) + 1):
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            rows = np.nonzero(inner)[0]
+            go_left = bins[rows, f[rows]] <= self.threshold[node[rows]]
+            node[rows] = np.where(go_left, self.left[node[rows]], self.right[node[rows]])
+        return self.value[node]
+
+
+def grow_tree(bins: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, n_bins: int = MAX_BINS,
+              min_gain: float = 1e-15) -> Tree:
+    """Grows one regression tree on binned features with row weights ``w``.
+
+    Level by level: one weighted histogram over (node, feature, bin) gives
+    every active node's best split; children are created for all split nodes
+    of the level at once.
+    """
+    n, nf = bins.shape
+    total_w = float(w.sum())
+    cols = {
+        "feature": [np.array([-1])], "threshold": [np.array([-1])], "left": [np.array([-1])],
+        "right": [np.array([-1])], "value": [np.array([float((w * y).sum() / total_w) if total_w > 0 else 0.0])],
+        "cover": [np.array([total_w])], "gain": [np.array([0.0])], "depth": [np.array([0])],
+        "parent": [np.array([-1])], "is_left": [np.array([False])],
+    }
+    n_nodes = 1
+    node_of = np.zeros(n, dtype=np.int64)
+    active = np.array([0])
+    wy = w * y
+    fidx = np.arange(nf)
+    feature = np.array([-1])
+    threshold = np.array([-1])
+    left = np.array([-1])
+    right = np.array([-1])
+    gain = np.array([0.0])
+    for level in range(max_depth):
+        if active.size == 0:
+            break
+        loc = np.full(n_nodes, -1, dtype=np.int64)
+        loc[active] = np.arange(active.size)
+        rl = loc[node_of]
+        rows = np.nonzero((rl >= 0) & (w > 0))[0]
+        if rows.size == 0:
+            break
+        na = active.size
+        keys = ((rl[rows][:, None] * nf + fidx[None, :]) * n_bins + bins[rows]).ravel()
+        size = na * nf * n_bins
+        wh = np.bincount(keys, weights=np.repeat(w[rows], nf), minlength=size).reshape(na, nf, n_bins)
+        sh = np.bincount(keys, weights=np.repeat(wy[rows], nf), minlength=size).reshape(na, nf, n_bins)
+        wl = np.cumsum(wh, axis=2)[:, :, :-1]
+        sl = np.cumsum(sh, axis=2)[:, :, :-1]
+        wt = wh[:, 0, :].sum(axis=1)
+        st = sh[:, 0, :].sum(axis=1)
+        wr = wt[:, None, None] - wl
+        sr = st[:, None, None] - sl
+        ok = (wl > 0) & (wr > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = np.where(ok, sl * sl / np.where(ok, wl, 1) + sr * sr / np.where(ok, wr, 1), -np.inf)
+        g = g - (st * st / np.where(wt > 0, wt, 1))[:, None, None]
+        flat = g.reshape(na, -1)
+        best = np.argmax(flat, axis=1)
+        best_gain = flat[np.arange(na), best]
+        bf, bb = best // (n_bins - 1), best % (n_bins - 1)
+        split = np.isfinite(best_gain) & (best_gain > min_gain * np.maximum(1.0, np.abs(st)))
+        ks = np.nonzero(split)[0]
+        if ks.size == 0:
+            break
+        parents = active[ks]
+        fk, bk = bf[ks], bb[ks]
+        wlk, slk = wl[ks, fk, bk], sl[ks, fk, bk]
+        wrk, srk = wr[ks, fk, bk], sr[ks, fk, bk]
+        lid = n_nodes + 2 * np.arange(ks.size)
+        rid = lid + 1
+        feature = np.concatenate([feature, np.full(2 * ks.size, -1)])
+        threshold = np.concatenate([threshold, np.full(2 * ks.size, -1)])
+        left = np.concatenate([left, np.full(2 * ks.size, -1)])
+        right = np.concatenate([right, np.full(2 * ks.size, -1)])
+        gain = np.concatenate([gain, np.zeros(2 * ks.size)])
+        feature[parents], threshold[parents], gain[parents] = fk, bk, best_gain[ks]
+        left[parents], right[parents] = lid, rid
+        inter = np.empty(2 * ks.size)
+        inter[0::2], inter[1::2] = wlk, wrk
+        cols["cover"].append(inter.copy())
+        vals = np.empty(2 * ks.size)
+        vals[0::2], vals[1::2] = slk / wlk, srk / wrk
+        cols["value"].append(vals)
+        cols["depth"].append(np.full(2 * ks.size, level + 1))
+        cols["parent"].append(np.repeat(parents, 2))
+        cols["is_left"].append(np.tile([True, False], ks.size))
+        child_left = np.full(na, -1, dtype=np.int64)
+        child_right = np.full(na, -1, dtype=np.int64)
+        child_left[ks], child_right[ks] = lid, rid
+        moving = rows[split[rl[rows]]]
+        k = rl[moving]
+        go_left = bins[moving, bf[k]] <= bb[k]
+        node_of[moving] = np.where(go_left, child_left[k], child_right[k])
+        n_nodes += 2 * ks.size
+        # Only children with at least two (weighted) rows can split further.
+        active = np.arange(n_nodes - 2 * ks.size, n_nodes)[inter >= 2]
+    return Tree(feature, threshold, left, right, np.concatenate(cols["value"]), np.concatenate(cols["cover"]),
+                gain, np.concatenate(cols["depth"]), np.concatenate(cols["parent"]), np.concatenate(cols["is_left"]))
+
+
+@dataclass
+class Forest:
+    trees: list[Tree]
+    edges: list[np.ndarray]
+    init: float = 0.0
+    scale: float = 1.0
+    average: bool = True
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        bins = apply_bins(x, self.edges)
+        total = np.zeros(x.shape[0])
+        for t in self.trees:
+            total += t.predict(bins)
+        if self.average:
+            return self.init + self.scale * total / len(self.trees)
+        return self.init + self.scale * total
+
+
+def fit_random_forest(x: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 10,
+                      seed: int = 42) -> Forest:
+    """Bagged regression trees (bootstrap rows, every feature at every split)."""
+    rng = np.random.default_rng(seed)
+    edges = bin_edges(x)
+    bins = apply_bins(x, edges)
+    n = x.shape[0]
+    trees = []
+    for _ in range(n_trees):
+        w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+        trees.append(grow_tree(bins, y, w, max_depth))
+    return Forest(trees, edges)
+
+
+def fit_gradient_boosting(x: np.ndarray, y: np.ndarray, rounds: int = 100, max_depth: int = 6,
+                          learning_rate: float = 0.1) -> Forest:
+    """Squared-error gradient boosting from the mean, each round fitting the residuals."""
+    edges = bin_edges(x)
+    bins = apply_bins(x, edges)
+    init = float(y.mean())
+    pred = np.full(y.shape[0], init)
+    w = np.ones(y.shape[0])
+    trees = []
+    for _ in range(rounds):
+        t = grow_tree(bins, y - pred, w, max_depth)
+        pred = pred + learning_rate * t.predict(bins)
+        trees.append(t)
+    return Forest(trees, edges, init=init, scale=learning_rate, average=False)
+
+
+def importances(forest: Forest, n_features: int) -> np.ndarray:
+    """Impurity-decrease importance: per tree normalised, averaged, normalised again."""
+    acc = np.zeros(n_features)
+    for t in forest.trees:
+        imp = np.zeros(n_features)
+        inner = t.feature >= 0
+        np.add.at(imp, t.feature[inner], t.gain[inner])
+        s = imp.sum()
+        if s > 0:
+            acc += imp / s
+    s = acc.sum()
+    return acc / s if s > 0 else np.full(n_features, 1.0 / n_features)
+
+
+def _shapley_weights(max_d: int) -> np.ndarray:
+    w = np.zeros((max_d + 1, max_d + 1))
+    for d in range(1, max_d + 1):
+        for k in range(d):
+            w[d, k] = math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d)
+    return w
+
+
+def tree_shap(tree: Tree, xbins: np.ndarray, n_features: int) -> tuple[float, np.ndarray]:
+    """Expected value and path-dependent Shapley values of one tree at one binned row."""
+    leaves = np.nonzero(tree.feature < 0)[0]
+    phi = np.zeros(n_features)
+    root_cover = tree.cover[0]
+    expected = float((tree.value[leaves] * tree.cover[leaves]).sum() / root_cover)
+    if leaves.size == 1:
+        return expected, phi
+    nl = leaves.size
+    z = np.ones((nl, n_features))
+    o = np.ones((nl, n_features))
+    present = np.zeros((nl, n_features), dtype=bool)
+    node = leaves.copy()
+    rows = np.arange(nl)
+    while True:
+        par = tree.parent[node]
+        live = par >= 0
+        if not live.any():
+            break
+        r, nd, p = rows[live], node[live], par[live]
+        f = tree.feature[p]
+        frac = tree.cover[nd] / tree.cover[p]
+        goes_left = xbins[f] <= tree.threshold[p]
+        follows = np.where(tree.is_left[nd], goes_left, ~goes_left)
+        z[r, f] *= frac
+        o[r, f] *= follows
+        present[r, f] = True
+        node = np.where(live, par, node)
+        if not (tree.parent[node] >= 0).any():
+            break
+    d = present.sum(axis=1)
+    # Polynomial prod over present features of (o t + z); absent features contribute 1.
+    deg = n_features
+    poly = np.zeros((nl, deg + 1))
+    poly[:, 0] = 1.0
+    for j in range(n_features):
+        pj = present[:, j]
+        if not pj.any():
+            continue
+        shifted = np.zeros_like(poly)
+        shifted[:, 1:] = poly[:, :-1]
+        new = poly * z[:, j:j + 1] + shifted * o[:, j:j + 1]
+        poly = np.where(pj[:, None], new, poly)
+    weights = _shapley_weights(deg)[d]
+    vals = tree.value[leaves]
+    for i in range(n_features):
+        pi = present[:, i]
+        if not pi.any():
+            continue
+        oi, zi = o[:, i], z[:, i]
+        q = np.zeros_like(poly)
+        # Divide by (oi t + zi): synthetic division when oi = 1, scaling when oi = 0.
+        top = np.zeros(nl)
+        for k in range(deg, 0, -1):
+            qk = np.where(oi > 0, poly[:, k] - top, 0.0)
+            q[:, k - 1] = qk
+            top = zi * qk
+        q0 = np.where(oi[:, None] > 0, q, poly / zi[:, None])
+        contrib = vals * (oi - zi) * (q0 * weights).sum(axis=1)
+        phi[i] = float(np.where(pi, contrib, 0.0).sum())
+    return expected, phi
+
+
+def forest_shap(forest: Forest, x: np.ndarray) -> tuple[float, np.ndarray]:
+    """Base value and Shapley values of the forest's prediction at one row ``x``."""
+    xb = apply_bins(x.reshape(1, -1), forest.edges)[0]
+    nf = x.shape[0]
+    base, phi = 0.0, np.zeros(nf)
+    for t in forest.trees:
+        e, p = tree_shap(t, xb, nf)
+        base += e
+        phi += p
+    if forest.average:
+        k = len(forest.trees)
+        return forest.init + forest.scale * base / k, forest.scale * phi / k
+    return forest.init + forest.scale * base, forest.scale * phi
