@@ -19,6 +19,8 @@ CASES = {
     "fx_delay_signal": Q.FX_DELAY_SIGNAL_SQL,
     "payables_usd_equivalent": Q.PAYABLES_USD_EQUIVALENT_SQL,
     "portfolio_overview": Q.PORTFOLIO_OVERVIEW_SQL,
+    "receivables_usd_equivalent": Q.RECEIVABLES_USD_EQUIVALENT_SQL,
+    "open_fx_exposure": Q.OPEN_FX_EXPOSURE_SQL,
 }
 
 

@@ -41,8 +41,9 @@ def test_arima_css_is_a_minimum():
 def test_holt_winters_follows_a_seasonal_trend():
     t = np.arange(200)
     r = 1.0 + 0.001 * t + 0.01 * np.sin(2 * np.pi * t / 7)
-    params = ts.fit_holt_winters(r)
-    fc = ts.holt_winters_forecast(r, params, 7)
+    params, one_step, fc = ts.fit_holt_winters(r, 7)
+    assert np.allclose(fc, ts.holt_winters_forecast(r, params, 7))
+    assert np.allclose(one_step, ts.holt_winters_one_step(r, params))
     truth = 1.0 + 0.001 * np.arange(200, 207) + 0.01 * np.sin(2 * np.pi * np.arange(200, 207) / 7)
     assert np.max(np.abs(fc - truth)) < 2e-3
 

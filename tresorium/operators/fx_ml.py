@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tresorium.functions import trees as TR
 from tresorium.operators.fx_series import FEATURE_NAMES, all_present
-from tresorium.session import ship_package
+from tresorium.session import ship_package, spread_for_python
 
 KEY = ["currency_pair", "as_of", "horizon"]
 NF = len(FEATURE_NAMES)
@@ -87,14 +87,15 @@ def holdout_predictions(train_sets: DataFrame, models: tuple[str, ...] = tuple(M
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return _holdout(pdf, models)
 
-    return train_sets.select(*cols).groupBy(*KEY).applyInPandas(fn, HOLDOUT_SCHEMA)
+    return spread_for_python(train_sets.select(*cols), *KEY).groupBy(*KEY).applyInPandas(fn, HOLDOUT_SCHEMA)
 
 
 def feature_importance(train_sets: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most important features of each key's random forest."""
     ship_package(train_sets.sparkSession)
     cols = KEY + ["date", "split", "scaled", "target"]
-    imp = train_sets.select(*cols).groupBy(*KEY).applyInPandas(_importance, IMPORTANCE_SCHEMA)
+    imp = spread_for_python(train_sets.select(*cols), *KEY).groupBy(*KEY).applyInPandas(
+        _importance, IMPORTANCE_SCHEMA)
     names = F.array(*[F.lit(n) for n in FEATURE_NAMES])
     w = Window.partitionBy(*KEY).orderBy(F.col("importance").desc(), F.col("feature_index").asc())
     return (imp.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -123,7 +124,7 @@ def explain_forecasts(train_sets: DataFrame, probes: DataFrame) -> DataFrame:
                                        F.lit(None).cast("array<double>").alias("scaled"),
                                        F.lit(None).cast("double").alias("target"), "features", "train_mean",
                                        "train_std")
-    return t.unionByName(p).groupBy(*KEY).applyInPandas(_explain, EXPLAIN_SCHEMA)
+    return spread_for_python(t.unionByName(p), *KEY).groupBy(*KEY).applyInPandas(_explain, EXPLAIN_SCHEMA)
 
 
 def ranked_attributions(explained: DataFrame) -> DataFrame:

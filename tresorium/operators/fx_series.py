@@ -385,3 +385,39 @@ def drift_curve(calendar: DataFrame, as_of: dt.date, steps: int = 30, mean_error
         .select("currency_pair", "step", F.col("r").alias("current_rate"),
                 drift_forecast(F.col("step")).alias("predicted_rate"),
                 F.lit(mean_error).alias("mean_error"), F.col("vol").alias("volatility"))
+
+
+def open_exposure(ap: DataFrame, ar: DataFrame, quotes: DataFrame, clean: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open (unpaid) payables and uncollected receivables per currency, netted and valued in US dollars.
+
+    Each ledger is first reduced to one row per currency; only those rows meet
+    the rate lookup, at the latest rate on or before ``as_of``.
+    """
+    open_ap = ap.filter(F.col("actual_payment_date").isNull()).groupBy("currency").agg(
+        F.sum("amount").alias("open_payables"), F.count(F.lit(1)).alias("open_payable_count"))
+    open_ar = ar.filter(F.col("actual_payment_date").isNull()).groupBy("currency").agg(
+        F.sum("amount").alias("open_receivables"), F.count(F.lit(1)).alias("open_receivable_count"))
+    z = F.lit(0).cast("decimal(28,2)")
+    both = open_ap.join(open_ar, "currency", "full").select(
+        "currency",
+        F.coalesce("open_payables", z).cast("decimal(28,2)").alias("open_payables"),
+        F.coalesce("open_receivables", z).cast("decimal(28,2)").alias("open_receivables"),
+        F.coalesce("open_payable_count", F.lit(0)).alias("open_payable_count"),
+        F.coalesce("open_receivable_count", F.lit(0)).alias("open_receivable_count"),
+    ).withColumn("net_exposure", (F.col("open_receivables") - F.col("open_payables")).cast("decimal(29,2)"))
+    pmap = usd_pair_map(quotes)
+    looked = rate_asof(both.join(pmap, "currency", "left").withColumnRenamed("fx_pair", "currency_pair")
+                       .withColumn("as_of", F.lit(as_of)), clean, "as_of")
+    is_usd = F.col("currency") == "USD"
+    has = F.col("rate").isNotNull()
+
+    def usd(c):
+        v = F.col(c).cast("double")
+        return F.when(is_usd, v).when(has & F.col("inverse"), v / F.col("rate")).when(has, v * F.col("rate"))
+
+    return looked.select(
+        "currency", "open_payables", "open_receivables", "net_exposure", "open_payable_count",
+        "open_receivable_count", F.when(~is_usd & has, F.col("currency_pair")).alias("fx_pair"),
+        F.when(~is_usd & has, F.col("rate_date")).alias("fx_date"),
+        usd("open_payables").alias("open_payables_usd"), usd("open_receivables").alias("open_receivables_usd"),
+        usd("net_exposure").alias("net_exposure_usd"))

@@ -92,3 +92,14 @@ def portfolio_overview(spark: SparkSession, data_dir: str, pair: str = "USD/EUR"
         .alias("net_per_payable"),
         "upcoming_count", "upcoming_total",
         F.coalesce("_h", F.lit(0.5)).alias("fx_hit_rate"), "netting_efficiency")
+
+
+def receivables_usd_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current receivable in US dollars at the latest rate on or before its issue date."""
+    return X.usd_equivalent(current_ar(spark, data_dir), raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir))
+
+
+def open_fx_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open payables and receivables per currency, netted and valued in US dollars at the report date."""
+    return X.open_exposure(current_ap(spark, data_dir), current_ar(spark, data_dir),
+                           raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir), REPORT_DATE)

@@ -153,3 +153,34 @@ SELECT ap_count, ap_total, ar_count, ar_total, CAST(ar_total - ap_total AS DECIM
        coalesce((SELECT hit_rate FROM momentum WHERE currency_pair = 'USD/EUR'), 0.5) AS fx_hit_rate,
        netting_efficiency
 FROM ap, ar, up, eff"""
+
+RECEIVABLES_USD_EQUIVALENT_SQL = (PAYABLES_USD_EQUIVALENT_SQL.replace(CURRENT_AP, CURRENT_AR)
+                                  .replace("current_ap", "current_ar"))
+
+OPEN_FX_EXPOSURE_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {CLEAN_FX},
+oap AS (SELECT currency, sum(amount) AS p, count(*) AS pc FROM current_ap WHERE actual_payment_date IS NULL
+        GROUP BY 1),
+oar AS (SELECT currency, sum(amount) AS r, count(*) AS rc FROM current_ar WHERE actual_payment_date IS NULL
+        GROUP BY 1),
+b AS (SELECT coalesce(oap.currency, oar.currency) AS currency, CAST(coalesce(p, 0) AS DECIMAL(28,2)) AS p,
+             CAST(coalesce(r, 0) AS DECIMAL(28,2)) AS r, coalesce(pc, 0) AS pc, coalesce(rc, 0) AS rc
+      FROM oap FULL JOIN oar ON oap.currency = oar.currency),
+pairs AS (SELECT DISTINCT currency_pair FROM fx_quotes WHERE strpos(currency_pair, '/') > 0),
+m AS (SELECT b.*, coalesce(p1.currency_pair, p2.currency_pair) AS fx_pair, p1.currency_pair IS NOT NULL AS inverse,
+             DATE '2024-07-01' AS as_of
+      FROM b LEFT JOIN pairs p1 ON p1.currency_pair = 'USD/' || b.currency
+      LEFT JOIN pairs p2 ON p2.currency_pair = b.currency || '/USD'),
+q AS (SELECT currency_pair, date AS rate_date, rate FROM clean_fx WHERE rate IS NOT NULL),
+j AS (SELECT m.*, q.rate_date, q.rate FROM m ASOF LEFT JOIN q ON q.currency_pair = m.fx_pair AND q.rate_date <= m.as_of)
+SELECT currency, p AS open_payables, r AS open_receivables, CAST(r - p AS DECIMAL(29,2)) AS net_exposure,
+       pc AS open_payable_count, rc AS open_receivable_count,
+       CASE WHEN currency <> 'USD' AND rate IS NOT NULL THEN fx_pair END AS fx_pair,
+       CASE WHEN currency <> 'USD' AND rate IS NOT NULL THEN rate_date END AS fx_date,
+       CASE WHEN currency = 'USD' THEN CAST(p AS DOUBLE) WHEN rate IS NOT NULL AND inverse THEN CAST(p AS DOUBLE) / rate
+            WHEN rate IS NOT NULL THEN CAST(p AS DOUBLE) * rate END AS open_payables_usd,
+       CASE WHEN currency = 'USD' THEN CAST(r AS DOUBLE) WHEN rate IS NOT NULL AND inverse THEN CAST(r AS DOUBLE) / rate
+            WHEN rate IS NOT NULL THEN CAST(r AS DOUBLE) * rate END AS open_receivables_usd,
+       CASE WHEN currency = 'USD' THEN CAST(r - p AS DOUBLE)
+            WHEN rate IS NOT NULL AND inverse THEN CAST(r - p AS DOUBLE) / rate
+            WHEN rate IS NOT NULL THEN CAST(r - p AS DOUBLE) * rate END AS net_exposure_usd
+FROM j"""

@@ -29,7 +29,7 @@ def fx_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per valid request key, the forest forecast and its attributions, plus requests and calendar."""
-    cal = X.daily_calendar(fx(spark, data_dir))
+    cal = X.daily_calendar(fx(spark, data_dir)).persist()
     req = raw(spark, data_dir, "forecast_requests").filter(F.col("days_ahead").between(1, 30))
     keys = req.select("currency_pair", F.col("prediction_date").alias("as_of"),
                       F.col("days_ahead").alias("horizon")).distinct()

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
     spark = builder.getOrCreate()
@@ -88,3 +89,15 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread_for_python(df, *keys: str):
+    """Hash-partitions ``df`` on ``keys`` across all cores before a grouped pandas function.
+
+    Grouped fits are CPU-bound while their inputs are small, so adaptive
+    execution would otherwise coalesce them into a few tasks.  An explicit
+    partition count is kept as is, and the grouping reuses this partitioning.
+    """
+    spark = df.sparkSession
+    n = max(8, 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
