@@ -16,7 +16,8 @@ FEATURE_HORIZON = 7
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.daily_calendar(fx(spark, data_dir))
+    """The daily calendar, kept in memory for the job's several uses (it is small and fixed in size)."""
+    return X.daily_calendar(fx(spark, data_dir)).persist()
 
 
 def fx_rate_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 The raw extracts carry every exported version of an invoice.  The *current*
 ledger keeps, per ``invoice_id``, the version with the latest ``recorded_at``.
-The reduction is a plain aggregation (``max`` of a struct led by
-``recorded_at``), so it combines map-side and shuffles one row per invoice and
-map task rather than sorting every version.
+The reduction is a per-invoice ``row_number`` with a group limit, so each map
+task forwards at most one version per invoice to the shuffle.
 """
 
 from __future__ import annotations
@@ -68,23 +67,23 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> None:
 def latest_versions(raw: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One row per invoice: the version with the greatest ``recorded_at``.
 
-    Versions equal in ``(invoice_id, recorded_at)`` are exact copies, so the
-    struct maximum is the latest version.  Currency is normalised.
+    Versions equal in ``(invoice_id, recorded_at)`` are exact copies, so any
+    of them is the latest version.  ``row_number() = 1`` per invoice is
+    planned with a group limit before the shuffle (each map task keeps one
+    version per invoice), and the remaining sort is per invoice, never per
+    skewed key.  Currency is normalised.
     """
     require_columns(raw, spec.required, spec.name)
     rec = F.col("recorded_at") if "recorded_at" in raw.columns else F.lit(None).cast("timestamp")
     others = [c for c in spec.required if c != "invoice_id"]
+    w = Window.partitionBy("invoice_id").orderBy(F.col("recorded_at").desc())
     latest = (
         raw.select("invoice_id", rec.alias("recorded_at"), *others)
-        .groupBy("invoice_id")
-        .agg(F.max(F.struct("recorded_at", *others)).alias("v"))
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
     )
     return latest.select(
-        "invoice_id",
-        *[F.col(f"v.{c}").alias(c) for c in others if c != "currency"],
-        norm_currency("v.currency").alias("currency"),
-        F.col("v.recorded_at").alias("recorded_at"),
-    ).select(*spec.base_columns)
+        *[norm_currency(c).alias(c) if c == "currency" else F.col(c) for c in spec.base_columns])
 
 
 def with_timing(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:

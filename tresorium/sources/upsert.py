@@ -18,7 +18,7 @@ transaction log.  The merge itself is one shuffle on ``invoice_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,12 +85,10 @@ def normalise_batch(batch: DataFrame, spec: LedgerSpec) -> DataFrame:
 
 def merge_rows(stored: DataFrame, batch: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Latest version per invoice over stored and incoming rows; stored rows win ties."""
-    others = [c for c in spec.base_columns if c not in ("invoice_id", "recorded_at")]
     both = stored.select(*spec.base_columns, F.lit(1).alias("_stored")).unionByName(
         batch.select(*spec.base_columns, F.lit(0).alias("_stored")))
-    best = both.groupBy("invoice_id").agg(F.max(F.struct("recorded_at", "_stored", *others)).alias("v"))
-    return best.select("invoice_id", *[F.col(f"v.{c}").alias(c) for c in others],
-                       F.col("v.recorded_at").alias("recorded_at")).select(*spec.base_columns)
+    w = Window.partitionBy("invoice_id").orderBy(F.col("recorded_at").desc(), F.col("_stored").desc())
+    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*spec.base_columns)
 
 
 def ledger_schema(batch_schema: T.StructType, spec: LedgerSpec) -> T.StructType:
