@@ -35,6 +35,7 @@ SCENARIO_COLS = ("name string, description string, payment_strategy string, fx_h
 
 
 def _one_invoice(spark):
+    # A made-up invoice and scenarios, including one with a strategy nobody knows.
     inv = spark.createDataFrame(
         [("AP-1", "EUR", Decimal("7300.00"), dt.date(2024, 7, 10), None, None, 0.5, 0.0)],
         "invoice_id string, currency string, amount decimal(18,2), due_date date, lag int, opt_delay int, "

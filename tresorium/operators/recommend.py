@@ -212,20 +212,20 @@ def rails(best: DataFrame) -> DataFrame:
     )
 
 
-def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, prefix_rows: int = 32,
+def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, prefix_rows: tuple[int, ...] = (32, 1024),
                      min_similarity: float = 0.3) -> DataFrame:
     """Up to ``k`` earliest-due past payables of the same vendor and currency within 0.5x-1.5x the amount.
 
     The ``k`` earliest candidates by ``(due_date, invoice_id)`` are found
     without pairing a request with every invoice of its vendor:
 
-    1. each request is first matched against only the ``prefix_rows``
-       earliest invoices of its (vendor, currency); a request with ``k``
-       matches there is resolved exactly, since later invoices cannot precede
-       them;
-    2. the remaining requests are matched on (vendor, currency, amount octave)
-       equi-keys over the two or three octaves their band touches, with the
-       band as a residual predicate.
+    1. each request is matched against only the ``p`` earliest invoices of its
+       (vendor, currency), for growing ``p`` in ``prefix_rows``; a request with
+       ``k`` matches there is resolved exactly, since later invoices cannot
+       precede them, and drops out of the next stage;
+    2. the requests still unresolved are matched on (vendor, currency, amount
+       octave) equi-keys over the two or three octaves their band touches,
+       with the band as a residual predicate.
 
     Then candidates with a similarity above ``min_similarity`` are kept.
     """
@@ -234,27 +234,33 @@ def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, prefix_rows: in
     cand = ap.select(F.col("vendor").alias("_v"), F.col("currency").alias("_c"), "invoice_id", "due_date",
                      F.col("amount").alias("x"), "actual_payment_date", F.col("payment_lag_days").alias("lag"))
     in_band = (F.col("x") >= lo) & (F.col("x") <= hi)
-    order = Window.partitionBy("request_id").orderBy("due_date", "invoice_id")
-
-    wg = Window.partitionBy("_v", "_c").orderBy("due_date", "invoice_id")
-    prefix = cand.withColumn("_rn", F.row_number().over(wg)).filter(F.col("_rn") <= prefix_rows).drop("_rn")
     keys = (F.col("vendor") == F.col("_v")) & (F.col("c") == F.col("_c"))
-    first = req.join(prefix, keys).filter(in_band)
-    counts = first.groupBy("request_id").agg(F.count(F.lit(1)).alias("_m"))
-    resolved = counts.filter(F.col("_m") >= k).select("request_id")
-    stage1 = first.join(resolved, "request_id", "left_semi")
+    wg = Window.partitionBy("_v", "_c").orderBy("due_date", "invoice_id")
+    ranked = cand.withColumn("_rn", F.row_number().over(wg))
+
+    pending = req
+    found = None
+    for p in prefix_rows:
+        prefix = ranked.filter(F.col("_rn") <= p).drop("_rn")
+        hits = pending.join(prefix, keys).filter(in_band)
+        resolved = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") >= k) \
+            .select("request_id")
+        done = hits.join(resolved, "request_id", "left_semi")
+        found = done if found is None else found.unionByName(done)
+        pending = pending.join(resolved, "request_id", "left_anti")
 
-    rest = req.join(resolved, "request_id", "left_anti")
     octave = F.floor(F.log2(F.col("x").cast("double")))
     cand_o = cand.filter(F.col("x") > 0).withColumn("_co", octave.cast("int"))
     lo_o = F.floor(F.log2(lo.cast("double"))).cast("int")
     hi_o = F.floor(F.log2(hi.cast("double"))).cast("int")
-    rest_o = rest.filter(F.col("A") > 0).select("*", F.explode(F.sequence(lo_o, hi_o)).alias("_o"))
-    stage2 = rest_o.join(cand_o, keys & (F.col("_o") == F.col("_co"))).filter(in_band).drop("_o", "_co")
+    rest_o = pending.filter(F.col("A") > 0).select("*", F.explode(F.sequence(lo_o, hi_o)).alias("_o"))
+    banded = rest_o.join(cand_o, keys & (F.col("_o") == F.col("_co"))).filter(in_band).drop("_o", "_co")
     # Zero amounts form a band of one value; negative amounts give an empty band.
-    zero = rest.filter(F.col("A") == 0).join(cand.filter(F.col("x") == 0), keys)
-    matched = stage1.unionByName(stage2.select(*stage1.columns)).unionByName(zero.select(*stage1.columns))
+    zero = pending.filter(F.col("A") == 0).join(cand.filter(F.col("x") == 0), keys)
+    cols = found.columns
+    matched = found.unionByName(banded.select(*cols)).unionByName(zero.select(*cols))
 
+    order = Window.partitionBy("request_id").orderBy("due_date", "invoice_id")
     top = matched.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
     gap = F.abs(F.col("lag") - F.col("D"))
     sim = F.greatest(F.lit(0.0), 1 - gap / F.lit(30.0))

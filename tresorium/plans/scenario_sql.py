@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the what-if jobs with the stand-in FX curve.
 
-The reference pairs every scenario with every invoice directly; it is only a
-statement of the result, not a plan for large ledgers.
+This SQL pairs every scenario with every invoice directly; it states the
+result and is not a plan for large ledgers.
 """
 
 from tresorium.plans.behavior_sql import AP_PROFILES
@@ -44,16 +44,16 @@ cash AS (SELECT scenario, max(w) AS peak, count(*) AS weeks,
          FROM wtot GROUP BY scenario),
 met AS (
   SELECT scenario, any_value(ps) AS ps, any_value(hedge) AS hedge, count(invoice_id) AS payments,
-         sum(amount) AS s, sum(CAST(amount AS DOUBLE) * m) AS sm, avg(delay) AS mean_delay,
+         sum(amount) AS s, sum(CAST(amount AS DOUBLE) * (m * (1 - hedge) - 1)) AS fx_num,
+         sum(CAST(amount AS DOUBLE) * (m - 1) * (1 - hedge)) AS unhedged_num, avg(delay) AS mean_delay,
          coalesce(sum(CASE WHEN delay > 0 THEN CAST(amount AS DOUBLE) * 0.05 / 365 * delay END), 0.0) AS cap,
          count(DISTINCT currency) AS currencies, avg(opt_conf) AS conf
   FROM sched GROUP BY scenario),
 metrics AS (
   SELECT met.scenario, payments, CAST(coalesce(s, 0) AS DECIMAL(28,2)) AS total_amount, mean_delay,
-         CASE WHEN payments > 0 AND s > 0 THEN 100.0 * ((1 - hedge) * sm - CAST(s AS DOUBLE)) / CAST(s AS DOUBLE)
-              ELSE 0.0 END AS fx_savings_pct,
-         CASE WHEN payments > 0 AND s > 0 THEN 100.0 * (1 - hedge) * (sm - CAST(s AS DOUBLE)) / CAST(s AS DOUBLE)
-              ELSE 0.0 END AS unhedged_fx_change_pct,
+         CASE WHEN payments > 0 AND s > 0 THEN 100.0 * fx_num / CAST(s AS DOUBLE) ELSE 0.0 END AS fx_savings_pct,
+         CASE WHEN payments > 0 AND s > 0 THEN 100.0 * unhedged_num / CAST(s AS DOUBLE) ELSE 0.0 END
+           AS unhedged_fx_change_pct,
          cap AS working_capital_cost,
          CASE WHEN s > 0 THEN 30.0 ELSE 0.0 END AS netting_efficiency,
          coalesce(netm.measured_netting_pct, 0.0) AS measured_netting_pct,
