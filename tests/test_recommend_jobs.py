@@ -60,3 +60,15 @@ def test_behavior_hand_case(spark):
     opts = spark.createDataFrame([("Vendor A", 3)], "vendor string, delay int")
     prof = spark.createDataFrame([("Vendor A", 2.0, 4.0, 13 / 15)], "vendor string, m double, s double, q double")
     assert behavior_leg(opts, prof).collect()[0].behavior_score == pytest.approx(0.76)
+
+
+@pytest.mark.parametrize("prefixes", [(1,), (1, 2), (2, 4)])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_similar_payments_stages_agree(spark, request, folder, prefixes):
+    """Short prefix stages push most requests into the amount-octave stage; the result must not change."""
+    from tresorium.operators import recommend as R
+    from tresorium.plans.inputs import REPORT_DATE, current_ap
+    data_dir = request.getfixturevalue(folder)
+    best = R.best_options(J._scored(spark, data_dir), REPORT_DATE)
+    got = R.similar_payments(best, current_ap(spark, data_dir), prefix_rows=prefixes)
+    rows_equal(got, duck(data_dir, Q.SIMILAR_PAYMENTS_SQL))

@@ -229,25 +229,26 @@ def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, prefix_rows: tu
 
     Then candidates with a similarity above ``min_similarity`` are kept.
     """
-    req = best.select("request_id", "vendor", "c", F.col("amount").alias("A"), F.col("delay").alias("D"))
+    req = best.select("request_id", "vendor", "c", F.col("amount").alias("A"), F.col("delay").alias("D")).persist()
     lo, hi = F.lit(0.5) * F.col("A"), F.lit(1.5) * F.col("A")
     cand = ap.select(F.col("vendor").alias("_v"), F.col("currency").alias("_c"), "invoice_id", "due_date",
                      F.col("amount").alias("x"), "actual_payment_date", F.col("payment_lag_days").alias("lag"))
     in_band = (F.col("x") >= lo) & (F.col("x") <= hi)
     keys = (F.col("vendor") == F.col("_v")) & (F.col("c") == F.col("_c"))
     wg = Window.partitionBy("_v", "_c").orderBy("due_date", "invoice_id")
-    ranked = cand.withColumn("_rn", F.row_number().over(wg))
+    # The longest prefix is bounded per (vendor, currency), so it is ranked once
+    # (a group-limited window before the shuffle) and kept for every stage.
+    head = cand.withColumn("_rn", F.row_number().over(wg)).filter(F.col("_rn") <= max(prefix_rows)).persist()
+    per_request = Window.partitionBy("request_id")
 
     pending = req
     found = None
     for p in prefix_rows:
-        prefix = ranked.filter(F.col("_rn") <= p).drop("_rn")
-        hits = pending.join(prefix, keys).filter(in_band)
-        resolved = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") >= k) \
-            .select("request_id")
-        done = hits.join(resolved, "request_id", "left_semi")
+        hits = pending.join(head.filter(F.col("_rn") <= p), keys).filter(in_band).drop("_rn")
+        done = (hits.withColumn("_m", F.count(F.lit(1)).over(per_request)).filter(F.col("_m") >= k)
+                .drop("_m").persist())
         found = done if found is None else found.unionByName(done)
-        pending = pending.join(resolved, "request_id", "left_anti")
+        pending = pending.join(done.select("request_id").distinct(), "request_id", "left_anti")
 
     octave = F.floor(F.log2(F.col("x").cast("double")))
     cand_o = cand.filter(F.col("x") > 0).withColumn("_co", octave.cast("int"))
