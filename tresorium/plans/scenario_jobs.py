@@ -11,7 +11,7 @@ from tresorium.operators import behavior as B
 from tresorium.operators import scenarios as S
 from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw
 from tresorium.plans.recommend_jobs import scored_options
-from tresorium.session import output_path
+from tresorium.session import checkpointed, output_path
 from tresorium.sources.sinks import write_csv
 
 HORIZON = 90
@@ -40,7 +40,8 @@ def optimized_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark, data_dir, curve=None):
-    inv = S.horizon_invoices(horizon_payables(spark, data_dir), optimized_rows(spark, data_dir, curve))
+    # Every scenario metric aggregates these invoices; they are scored once.
+    inv = checkpointed(S.horizon_invoices(horizon_payables(spark, data_dir), optimized_rows(spark, data_dir, curve)))
     return inv, raw(spark, data_dir, "scenarios"), current_ar(spark, data_dir)
 
 

@@ -56,6 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df):
+    """``df`` materialised in the shared folder with its lineage cut.
+
+    Used for results several later stages read, so that they are computed once
+    and an executor loss does not replay their lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_path(spark: SparkSession, table: str) -> str:
     """A new, unique folder for one written table inside the shared folder."""
     return os.path.join(shared_dir(spark), "tables", table, uuid.uuid4().hex)
