@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tresorium.llm import bpe, quality_rules, secret_scan, sharding, simhash, url_rules
+from tresorium.llm import bpe, decontaminate, quality_model, quality_rules, secret_scan, sharding, simhash, url_rules
 from tresorium.sources.tables import read_table
 
 SHARDS = 40
@@ -62,6 +62,18 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, exact or edited, with the score of the alignment."""
+    return decontaminate.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learnt quality score for every document; a quarter of the documents is held out of the learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality_model.score_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allow or block verdict for every page, with the rule that decided it."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
