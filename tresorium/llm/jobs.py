@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tresorium.llm import bpe, decontaminate, quality_model, quality_rules, secret_scan, sharding, simhash, url_rules
+from tresorium.llm import bpe, decontaminate, language_model, quality_model, quality_rules, secret_scan, sharding, simhash, url_rules
 from tresorium.sources.tables import read_table
 
 SHARDS = 40
@@ -34,6 +34,15 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document under a language model of the corpus; a tenth of the documents is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = _documents(spark, data_dir)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret in every document, with counts of the basic kinds and a digest of their spans."""
     found = secret_scan.find_secrets(_documents(spark, data_dir))
