@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tresorium.llm import bpe, decontaminate, language_model, quality_model, quality_rules, secret_scan, sharding, simhash, url_rules
+from tresorium.llm import bpe, decontaminate, language_model, quality_model, quality_rules, secret_scan, sharding, simhash, substring_dedup, url_rules
 from tresorium.sources.tables import read_table
 
 SHARDS = 40
@@ -83,6 +83,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats long passages that occur earlier, and a digest of what remains."""
+    return substring_dedup.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allow or block verdict for every page, with the rule that decided it."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")

@@ -25,7 +25,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_CODES = np.random.default_rng(20240701).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+EXACT_CODES = np.random.default_rng(20240701).integers(1, 1 << 63, 256, dtype=np.uint64)
+FOLDED_CODES = EXACT_CODES[LOWER]
 
 
 def utf8(column: str) -> Column:
@@ -93,8 +94,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]`` for ascending spans, A-Z folded to a-z.
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for ascending spans; by default A-Z count as a-z.
 
     A span's hash is a polynomial in its bytes, taken from running sums, so the
     cost does not depend on how many spans there are.
@@ -107,7 +108,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         high = int(ends[stop - 1])
         up, down = _power_tables(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[low:high]] * up[:high - low], out=sums[1:])
+        np.cumsum(codes[data[low:high]] * up[:high - low], out=sums[1:])
         s, e = starts[k:stop] - low, ends[k:stop] - low
         out[k:stop] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
         k = stop
