@@ -79,27 +79,32 @@ class EliasFano:
         word = np.searchsorted(self.zeros, high.astype(np.uint32), side="right") - 1
         return 64 * word + _select(~self.high[word], high - self.zeros[word]) - high
 
-    def successor(self, x: np.ndarray) -> np.ndarray:
-        """Index of the first value not below ``x``, which may not exceed the last value."""
+    def _search(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first value not below ``x``, and of the first one with a larger high part."""
         high = (x >> _U(self.bits)).astype(np.int64)
         low = x & _U((1 << self.bits) - 1)
-        end = self._bucket_end(high)
+        bucket_end = self._bucket_end(high)
+        end = bucket_end.copy()
         begin = np.where(high > 0, self._bucket_end(np.maximum(high - 1, 0)), 0)
-        while True:
-            open_ = np.flatnonzero(begin < end)
-            if not len(open_):
-                return begin
+        open_ = np.flatnonzero(begin < end)
+        while len(open_):
             middle = (begin[open_] + end[open_]) // 2
             less = self._low(middle) < low[open_]
             begin[open_[less]] = middle[less] + 1
             end[open_[~less]] = middle[~less]
+            open_ = open_[begin[open_] < end[open_]]
+        return begin, bucket_end
+
+    def successor(self, x: np.ndarray) -> np.ndarray:
+        """Index of the first value not below ``x``, which may not exceed the last value."""
+        return self._search(x)[0]
 
     def find(self, x: np.ndarray) -> np.ndarray:
         """Index of each value, or -1."""
         out = np.full(len(x), -1, np.int64)
         inside = np.flatnonzero(x <= _U(self.last)) if self.n else np.zeros(0, np.int64)
-        if len(inside):
-            at = self.successor(x[inside])
-            same = self.values(at) == x[inside]
-            out[inside[same]] = at[same]
+        at, end = self._search(x[inside])
+        near = np.flatnonzero(at < end)
+        same = near[self._low(at[near]) == (x[inside[near]] & _U((1 << self.bits) - 1))]
+        out[inside[same]] = at[same]
         return out

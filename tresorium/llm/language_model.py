@@ -36,6 +36,8 @@ from tresorium.session import checkpointed, output_path
 WORDS_PER_FILE = 1 << 20
 TOKENS_PER_FILE = 3 << 20
 BUFFERED_TOKENS = 1 << 21
+#: Texts are scored in larger blocks than they are read, so that each file answers many words at once.
+SCORED_BYTES = 1 << 22
 
 END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
 NONE = np.int64(0xFFFFFFFF)
@@ -262,7 +264,7 @@ class Trie:
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, words, tries = model.value, {}, {}
-        for texts, data, offsets in blocks(batches):
+        for texts, data, offsets in blocks(batches, SCORED_BYTES):
             hashes, owner = tokens(data, offsets)
             ids, counts = own.lookup(hashes, words)
             plain = (counts + 0.1) / (own.total + 0.1 * (own.distinct + 1))
