@@ -62,13 +62,15 @@ def test_behavior_hand_case(spark):
     assert behavior_leg(opts, prof).collect()[0].behavior_score == pytest.approx(0.76)
 
 
-@pytest.mark.parametrize("prefixes", [(1,), (1, 2), (2, 4)])
+@pytest.mark.parametrize("base,levels", [(16, 15), (64, 10), (256, 7)])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_similar_payments_stages_agree(spark, request, folder, prefixes):
-    """Short prefix stages push most requests into the amount-octave stage; the result must not change."""
+def test_similar_payments_agree_for_any_ranges(spark, request, monkeypatch, folder, base, levels):
+    """The nested amount ranges may have any base; the result must not change."""
     from tresorium.operators import recommend as R
     from tresorium.plans.inputs import REPORT_DATE, current_ap
     data_dir = request.getfixturevalue(folder)
     best = R.best_options(J._scored(spark, data_dir), REPORT_DATE)
-    got = R.similar_payments(best, current_ap(spark, data_dir), prefix_rows=prefixes)
+    monkeypatch.setattr(R, "RANGE_BASE", base)
+    monkeypatch.setattr(R, "RANGE_LEVELS", levels)
+    got = R.similar_payments(best, current_ap(spark, data_dir))
     rows_equal(got, duck(data_dir, Q.SIMILAR_PAYMENTS_SQL))

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tresorium.functions.columns import clamp, codes
@@ -212,57 +212,61 @@ def rails(best: DataFrame) -> DataFrame:
     )
 
 
-def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, prefix_rows: tuple[int, ...] = (32, 1024),
-                     min_similarity: float = 0.3) -> DataFrame:
-    """Up to ``k`` earliest-due past payables of the same vendor and currency within 0.5x-1.5x the amount.
+#: Amounts in cents fall into nested ranges of 1, 16, 256, ... cents.
+RANGE_BASE = 16
+RANGE_LEVELS = 15
+
+
+def _range_size(level: str) -> Column:
+    return F.expr(f"cast(power({RANGE_BASE}, {level}) as bigint)")
 
-    The ``k`` earliest candidates by ``(due_date, invoice_id)`` are found
-    without pairing a request with every invoice of its vendor:
 
-    1. each request is matched against only the ``p`` earliest invoices of its
-       (vendor, currency), for growing ``p`` in ``prefix_rows``; a request with
-       ``k`` matches there is resolved exactly, since later invoices cannot
-       precede them, and drops out of the next stage;
-    2. the requests still unresolved are matched on (vendor, currency, amount
-       octave) equi-keys over the two or three octaves their band touches,
-       with the band as a residual predicate.
+def _band_ranges(req: DataFrame) -> DataFrame:
+    """One row for each of the largest whole ranges that make up a request's band of amounts.
+
+    The band of amount ``A`` holds all ``x`` with ``A <= 2 x <= 3 A``, compared in whole
+    cents.  A level keeps the ranges that no whole range of the next level covers,
+    which leaves less than two times sixteen at each end.
+    """
+    a = F.col("A") * 100
+    low, stop = F.expr("(_a + 1) div 2"), F.expr("3 * _a div 2 + 1")
+    banded = (req.withColumn("_a", a.cast("bigint")).filter("_a >= 0").withColumns({"_low": low, "_stop": stop})
+              .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(RANGE_LEVELS - 1)))).withColumn("_size", _range_size("_level"))
+              .withColumns({"_f": F.expr("(_low + _size - 1) div _size"), "_t": F.expr("_stop div _size"),
+                            "_uf": F.expr(f"(_low + {RANGE_BASE} * _size - 1) div ({RANGE_BASE} * _size) * {RANGE_BASE}"),
+                            "_ut": F.expr(f"_stop div ({RANGE_BASE} * _size) * {RANGE_BASE}")}).filter("_f < _t"))
+    none = "cast(array() as array<bigint>)"
+    ranges = F.expr(f"""case when _uf >= _ut then sequence(_f, _t - 1)
+        else concat(if(_f < _uf, sequence(_f, _uf - 1), {none}), if(_ut < _t, sequence(_ut, _t - 1), {none})) end""")
+    return banded.withColumn("_range", F.explode(ranges)).select(*req.columns, "_level", "_range")
+
+
+def similar_payments(best: DataFrame, ap: DataFrame, k: int = 3, min_similarity: float = 0.3) -> DataFrame:
+    """Up to ``k`` earliest-due past payables of the same vendor and currency within 0.5x-1.5x the amount.
 
-    Then candidates with a similarity above ``min_similarity`` are kept.
+    The ``k`` earliest invoices of every vendor, currency and nested amount range are
+    kept (a group-limited rank, so no task gathers a large vendor's invoices).  A
+    request's band is made up of whole ranges, so the ``k`` earliest of its ranges'
+    rows are the ``k`` earliest of the band.  Of these, the ones with a similarity
+    above ``min_similarity`` are returned.
     """
-    req = best.select("request_id", "vendor", "c", F.col("amount").alias("A"), F.col("delay").alias("D")).persist()
-    lo, hi = F.lit(0.5) * F.col("A"), F.lit(1.5) * F.col("A")
+    req = best.select("request_id", "vendor", "c", F.col("amount").alias("A"), F.col("delay").alias("D"))
     cand = ap.select(F.col("vendor").alias("_v"), F.col("currency").alias("_c"), "invoice_id", "due_date",
                      F.col("amount").alias("x"), "actual_payment_date", F.col("payment_lag_days").alias("lag"))
-    in_band = (F.col("x") >= lo) & (F.col("x") <= hi)
-    keys = (F.col("vendor") == F.col("_v")) & (F.col("c") == F.col("_c"))
-    wg = Window.partitionBy("_v", "_c").orderBy("due_date", "invoice_id")
-    # The longest prefix is bounded per (vendor, currency), so it is ranked once
-    # (a group-limited window before the shuffle) and kept for every stage.
-    head = cand.withColumn("_rn", F.row_number().over(wg)).filter(F.col("_rn") <= max(prefix_rows)).persist()
-    per_request = Window.partitionBy("request_id")
-
-    pending = req
-    found = None
-    for p in prefix_rows:
-        hits = pending.join(head.filter(F.col("_rn") <= p), keys).filter(in_band).drop("_rn")
-        done = (hits.withColumn("_m", F.count(F.lit(1)).over(per_request)).filter(F.col("_m") >= k)
-                .drop("_m").persist())
-        found = done if found is None else found.unionByName(done)
-        pending = pending.join(done.select("request_id").distinct(), "request_id", "left_anti")
-
-    octave = F.floor(F.log2(F.col("x").cast("double")))
-    cand_o = cand.filter(F.col("x") > 0).withColumn("_co", octave.cast("int"))
-    lo_o = F.floor(F.log2(lo.cast("double"))).cast("int")
-    hi_o = F.floor(F.log2(hi.cast("double"))).cast("int")
-    rest_o = pending.filter(F.col("A") > 0).select("*", F.explode(F.sequence(lo_o, hi_o)).alias("_o"))
-    banded = rest_o.join(cand_o, keys & (F.col("_o") == F.col("_co"))).filter(in_band).drop("_o", "_co")
-    # Zero amounts form a band of one value; negative amounts give an empty band.
-    zero = pending.filter(F.col("A") == 0).join(cand.filter(F.col("x") == 0), keys)
-    cols = found.columns
-    matched = found.unionByName(banded.select(*cols)).unionByName(zero.select(*cols))
+    cents = (F.col("x") * 100).cast("bigint")
+    # A range inside the band of A is no larger than A + 1 cents, and A is at most twice the invoice.
+    levels = F.filter(F.sequence(F.lit(0), F.lit(RANGE_LEVELS - 1)),
+                      lambda j: F.pow(F.lit(float(RANGE_BASE)), j) <= 2 * F.col("_x") + 1)
+    placed = (cand.withColumn("_x", cents).filter("_x >= 0").withColumn("_l", F.explode(levels))
+              .withColumn("_s", _range_size("_l"))
+              .withColumn("_r", F.expr("_x div _s")).drop("_x", "_s"))
+    earliest = Window.partitionBy("_v", "_c", "_l", "_r").orderBy("due_date", "invoice_id")
+    heads = placed.withColumn("_rn", F.row_number().over(earliest)).filter(F.col("_rn") <= k)
+    matched = _band_ranges(req).join(heads, (F.col("vendor") == F.col("_v")) & (F.col("c") == F.col("_c"))
+                                     & (F.col("_level") == F.col("_l")) & (F.col("_range") == F.col("_r")))
 
     order = Window.partitionBy("request_id").orderBy("due_date", "invoice_id")
-    top = matched.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
+    top = matched.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
     gap = F.abs(F.col("lag") - F.col("D"))
     sim = F.greatest(F.lit(0.0), 1 - gap / F.lit(30.0))
     return top.filter(F.col("lag").isNotNull()).withColumn("similarity", sim).filter(

@@ -213,7 +213,7 @@ def comparison(m: DataFrame, scenarios: DataFrame) -> DataFrame:
         z("netting_efficiency").alias("netting_efficiency"),
         z("risk_exposure").alias("risk_exposure"),
         z("confidence_score").alias("confidence_score"),
-        F.when(bad, F.lit(0.0)).otherwise(F.coalesce("cash_flow_volatility", F.lit(0.0))).alias("cash_flow_volatility"),
+        F.when(bad, F.lit(0.0)).otherwise(F.col("cash_flow_volatility")).alias("cash_flow_volatility"),
         err.alias("error"),
     )
 

@@ -11,13 +11,14 @@ from tresorium.operators import fx_series as X
 from tresorium.operators import ledger as L
 from tresorium.operators import netting as N
 from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, fx, raw
+from tresorium.session import checkpointed
 
 FEATURE_HORIZON = 7
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily calendar, kept in memory for the job's several uses (it is small and fixed in size)."""
-    return X.daily_calendar(fx(spark, data_dir)).persist()
+    """The daily calendar, written once for the job's several uses (it is small and fixed in size)."""
+    return checkpointed(X.daily_calendar(fx(spark, data_dir)))
 
 
 def fx_rate_asof(spark: SparkSession, data_dir: str) -> DataFrame:

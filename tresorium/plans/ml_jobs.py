@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tresorium.operators import fx_ml as ML
 from tresorium.operators import fx_series as X
 from tresorium.plans.fx_jobs import training_set
+from tresorium.plans.fx_jobs import calendar
 from tresorium.plans.inputs import fx, raw
 from tresorium.session import shared_dir
 
@@ -29,7 +30,7 @@ def fx_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per valid request key, the forest forecast and its attributions, plus requests and calendar."""
-    cal = X.daily_calendar(fx(spark, data_dir)).persist()
+    cal = calendar(spark, data_dir)
     req = raw(spark, data_dir, "forecast_requests").filter(F.col("days_ahead").between(1, 30))
     keys = req.select("currency_pair", F.col("prediction_date").alias("as_of"),
                       F.col("days_ahead").alias("horizon")).distinct()

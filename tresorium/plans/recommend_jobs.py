@@ -16,6 +16,7 @@ from tresorium.functions.columns import norm_currency
 from tresorium.operators import behavior as B
 from tresorium.operators import fx_series as X
 from tresorium.operators import recommend as R
+from tresorium.plans.fx_jobs import calendar
 from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, fx, raw
 from tresorium.sources.ledgers import PAYABLES
 
@@ -38,8 +39,7 @@ def scored_options(spark: SparkSession, data_dir: str, requests: DataFrame, curv
     """Every option of ``requests`` with its four legs, composite and rank."""
     ap, ar = current_ap(spark, data_dir), current_ar(spark, data_dir)
     if curve is None:
-        # The calendar is small and fixed in size; it is kept for the job's several uses.
-        curve = X.drift_curve(X.daily_calendar(fx(spark, data_dir)).persist(), as_of)
+        curve = X.drift_curve(calendar(spark, data_dir), as_of)
     pair_map = X.usd_pair_map(raw(spark, data_dir, "fx_quotes"))
     return R.score_options(R.options(requests), pair_map, curve, R.receipts_window(ar), vendor_profiles(ap), as_of)
 

@@ -41,16 +41,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder (``spark.checkpoint.dir``).
 
-    When the session names none, a fresh local folder is created and set, which
-    is only appropriate for local runs.
+    A local session that names none gets a fresh local folder; on a cluster the
+    setting is required, because executors do not share such folders.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = path.get() if path.isDefined() else None
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tresorium-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -124,7 +124,9 @@ def merge_quotes(spark: SparkSession, quotes_root: str, rates_root: str, batch:
     stored = read_latest(spark, quotes_root, RAW_QUOTES_SCHEMA)
     new = incoming.join(stored.select("currency_pair", "date"), ["currency_pair", "date"], "left_anti")
     merged_quotes = commit_version(stored.unionByName(new), quotes_root)
-    touched = new.select("currency_pair").distinct()
+    # All pairs of the batch, not only those with new quotes: after a stop between the two
+    # commits, the same batch brings no new quote but must still bring the rates up to date.
+    touched = incoming.select("currency_pair").distinct()
     old_rates = read_latest(spark, rates_root, rates_schema)
     keep = old_rates.join(touched, "currency_pair", "left_anti")
     fresh = fx_derived(merged_quotes.join(touched, "currency_pair", "left_semi"))
