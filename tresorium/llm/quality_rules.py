@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tresorium.session import checkpointed
+
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2000
@@ -161,7 +163,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ..
         frame = frame.withColumns({f"_{m}": measured[m] for m in keep_measures})
         return frame, measured | {m: F.col(f"_{m}") for m in keep_measures}
 
-    ranked = order_by_yield(docs.select(text_col).limit(sample_rows), rules, found)
+    # Written once: a limit that is read for every rule would gather its rows anew each time.
+    sample = checkpointed(docs.select(text_col).limit(sample_rows))
+    ranked = order_by_yield(sample, rules, found)
     frame, measured = found(docs.drop("kept", *keep_measures))
     return (frame.withColumn("kept", cascade(ranked, measured))
             .withColumnsRenamed({f"_{m}": m for m in keep_measures}).drop("_text", "_words"))
