@@ -167,5 +167,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ..
     sample = checkpointed(docs.select(text_col).limit(sample_rows))
     ranked = order_by_yield(sample, rules, found)
     frame, measured = found(docs.drop("kept", *keep_measures))
-    return (frame.withColumn("kept", cascade(ranked, measured))
+    returned = {m: measured[m] for m in keep_measures}
+    # A filter on the verdict is pushed below the columns it reads; bound here, the words are still split once.
+    kept = let(F.col("_words"), lambda words: cascade(ranked, measures(F.col("_text"), words) | returned))
+    return (frame.withColumn("kept", kept)
             .withColumnsRenamed({f"_{m}": m for m in keep_measures}).drop("_text", "_words"))
