@@ -72,7 +72,7 @@ def payment_timing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_forecast_rows(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     ar, prof = _ar_profiles(spark, data_dir)
     open_ar = ar.filter(F.col("actual_payment_date").isNull()).select(
-        "invoice_id", "customer", "currency", "expected_payment_date")
+        "invoice_id", "customer", "currency", "amount", "expected_payment_date")
     items = B.attach_profile(open_ar, prof, "customer", "currency", "customer")
     return B.timing_forecast(items, "expected_payment_date", as_of, "collection")
 
