@@ -1,158 +1,68 @@
-"""Machine-learned FX return models as grouped Spark jobs.
-
-Every model is trained on one standardised training set (see
-:func:`tresorium.operators.fx_series.training_sets`), i.e. on one
-``(currency_pair, as_of, horizon)`` key, inside ``applyInPandas``: the key's
-rows (at most one per calendar day of the pair) form one group, so a group's
-size is bounded by the FX calendar, never by the ledgers, and Spark spreads
-the keys over the cluster.
+"""Tree models of forward rate returns, one per currency pair, fitted with Spark MLlib.
+
+The pairs are a short list that does not grow with the ledgers.  Their models are
+fitted side by side by a few driver threads, each of which only submits Spark jobs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tresorium.functions import trees as TR
-from tresorium.operators.fx_series import FEATURE_NAMES, all_present
-from tresorium.session import ship_package, spread_for_python
-
-KEY = ["currency_pair", "as_of", "horizon"]
-NF = len(FEATURE_NAMES)
-
-HOLDOUT_SCHEMA = "currency_pair string, as_of date, horizon int, model string, date date, target double, prediction double"
-IMPORTANCE_SCHEMA = "currency_pair string, as_of date, horizon int, feature_index int, importance double"
-EXPLAIN_SCHEMA = ("currency_pair string, as_of date, horizon int, feature_date date, predicted_change double, "
-                  "base_value double, attributions array<double>, train_min double, train_max double")
-
-
-def _matrix(col: pd.Series) -> np.ndarray:
-    return np.vstack([np.asarray(v, dtype=float) for v in col]) if len(col) else np.zeros((0, NF))
-
-
-MODELS = {"random_forest": TR.fit_random_forest, "gradient_boosting": TR.fit_gradient_boosting}
-
-
-def _holdout(pdf: pd.DataFrame, models: tuple[str, ...] = tuple(MODELS)) -> pd.DataFrame:
-    key = [pdf[c].iloc[0] for c in KEY]
-    train = pdf[pdf["split"] == "train"].sort_values("date")
-    test = pdf[pdf["split"] == "test"].sort_values("date")
-    x, y = _matrix(train["scaled"]), train["target"].to_numpy(float)
-    xt = _matrix(test["scaled"])
-    out = []
-    if len(train) and len(test):
-        for name in models:
-            pred = MODELS[name](x, y).predict(xt)
-            out += [(*key, name, d, t, float(p)) for d, t, p in zip(test["date"], test["target"], pred)]
-    return pd.DataFrame(out, columns=[c.split(" ")[0] for c in HOLDOUT_SCHEMA.split(", ")])
-
-
-def _importance(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = [pdf[c].iloc[0] for c in KEY]
-    train = pdf[pdf["split"] == "train"].sort_values("date")
-    out = []
-    if len(train):
-        rf = TR.fit_random_forest(_matrix(train["scaled"]), train["target"].to_numpy(float))
-        imp = TR.importances(rf, NF)
-        out = [(*key, j, float(imp[j])) for j in range(NF)]
-    return pd.DataFrame(out, columns=[c.split(" ")[0] for c in IMPORTANCE_SCHEMA.split(", ")])
-
-
-def _explain(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = [pdf[c].iloc[0] for c in KEY]
-    train = pdf[(pdf["role"] == "train") & (pdf["split"] == "train")].sort_values("date")
-    probe = pdf[pdf["role"] == "probe"]
-    cols = [c.split(" ")[0] for c in EXPLAIN_SCHEMA.split(", ")]
-    if len(train) == 0 or len(probe) == 0:
-        return pd.DataFrame([], columns=cols)
-    y = train["target"].to_numpy(float)
-    rf = TR.fit_random_forest(_matrix(train["scaled"]), y)
-    row = probe.iloc[0]
-    m = np.asarray(row["train_mean"], dtype=float)
-    s = np.asarray(row["train_std"], dtype=float)
-    raw = np.asarray(row["features"], dtype=float)
-    x = np.where(s == 0, raw - m, (raw - m) / np.where(s == 0, 1.0, s))
-    pred = float(rf.predict(x.reshape(1, -1))[0])
-    base, phi = TR.forest_shap(rf, x)
-    return pd.DataFrame([(*key, row["date"], pred, base, [float(v) for v in phi], float(y.min()), float(y.max()))],
-                        columns=cols)
-
-
-def holdout_predictions(train_sets: DataFrame, models: tuple[str, ...] = tuple(MODELS)) -> DataFrame:
-    """Predictions of the named models (trained on each key's train rows) on its test rows."""
-    ship_package(train_sets.sparkSession)
-    cols = KEY + ["date", "split", "scaled", "target"]
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _holdout(pdf, models)
-
-    return spread_for_python(train_sets.select(*cols), *KEY).groupBy(*KEY).applyInPandas(fn, HOLDOUT_SCHEMA)
-
-
-def feature_importance(train_sets: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most important features of each key's random forest."""
-    ship_package(train_sets.sparkSession)
-    cols = KEY + ["date", "split", "scaled", "target"]
-    imp = spread_for_python(train_sets.select(*cols), *KEY).groupBy(*KEY).applyInPandas(
-        _importance, IMPORTANCE_SCHEMA)
-    names = F.array(*[F.lit(n) for n in FEATURE_NAMES])
-    w = Window.partitionBy(*KEY).orderBy(F.col("importance").desc(), F.col("feature_index").asc())
-    return (imp.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(*KEY, F.col("rank").cast("int"), names[F.col("feature_index")].alias("feature"), "importance"))
-
-
-def probe_rows(feature_rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per key, the latest feature day on or before ``as_of`` with all 19 features known."""
-    usable = feature_rows.filter(all_present(F.col("features"))).select("currency_pair", "date", "features")
-    j = keys.join(usable, "currency_pair").filter(F.col("date") <= F.col("as_of"))
-    return j.groupBy(*KEY).agg(F.max_by(F.struct("date", "features"), "date").alias("p")).select(
-        *KEY, F.col("p.date").alias("date"), F.col("p.features").alias("features"))
-
-
-def explain_forecasts(train_sets: DataFrame, probes: DataFrame) -> DataFrame:
-    """Forest prediction and exact Shapley attributions of each key's probe row."""
-    ship_package(train_sets.sparkSession)
-    stats = train_sets.groupBy(*KEY).agg(F.first("train_mean").alias("train_mean"),
-                                         F.first("train_std").alias("train_std"))
-    t = train_sets.select(*KEY, F.lit("train").alias("role"), "date", "split", "scaled", "target",
-                          F.lit(None).cast("array<double>").alias("features"),
-                          F.lit(None).cast("array<double>").alias("train_mean"),
-                          F.lit(None).cast("array<double>").alias("train_std"))
-    p = probes.join(stats, KEY).select(*KEY, F.lit("probe").alias("role"), "date",
-                                       F.lit(None).cast("string").alias("split"),
-                                       F.lit(None).cast("array<double>").alias("scaled"),
-                                       F.lit(None).cast("double").alias("target"), "features", "train_mean",
-                                       "train_std")
-    return spread_for_python(t.unionByName(p), *KEY).groupBy(*KEY).applyInPandas(_explain, EXPLAIN_SCHEMA)
-
-
-def ranked_attributions(explained: DataFrame) -> DataFrame:
-    """All 19 attributions per key, ranked by absolute value, ties by feature order."""
-    names = F.array(*[F.lit(n) for n in FEATURE_NAMES])
-    ex = explained.select(*KEY, "base_value", F.posexplode("attributions").alias("feature_index", "attribution"))
-    w = Window.partitionBy(*KEY).orderBy(F.abs("attribution").desc(), F.col("feature_index").asc())
-    return ex.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "feature", names[F.col("feature_index")])
-
-
-def attribution_summary(ranked: DataFrame, top: int = 3) -> DataFrame:
-    """Top drivers with direction and strength, and a confidence from their share of attribution."""
-    a = F.col("attribution")
-    agg = ranked.groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.when(F.col("rank") <= top, F.struct("rank", "feature", "attribution"))))
-        .alias("d"),
-        F.sum(F.abs(a)).alias("total"),
-        F.sum(F.when(F.col("rank") <= top, F.abs(a))).alias("top_sum"),
-    )
-    c = F.col("top_sum") / F.col("total")
-    conf = F.when(F.col("total") == 0, F.lit(0.5)).otherwise(
-        F.least(F.greatest(1 - (c - 0.3) / 0.7, F.lit(0.1)), F.lit(0.9)))
-    return agg.select(
-        *KEY,
-        F.transform("d", lambda s: s["feature"]).alias("drivers"),
-        F.transform("d", lambda s: F.when(s["attribution"] > 0, "increase").otherwise("decrease")).alias("directions"),
-        F.transform("d", lambda s: F.when(F.abs(s["attribution"]) > 0.01, "strong").otherwise("moderate"))
-        .alias("strengths"),
-        conf.alias("attribution_confidence"),
-    )
+from tresorium.operators.fx_series import FEATURE_NAMES
+from tresorium.session import checkpointed
+
+PARALLEL_FITS = 8
+COLUMNS = {"featuresCol": "inputs", "labelCol": "target", "predictionCol": "prediction"}
+
+
+def random_forest() -> RandomForestRegressor:
+    """100 regression trees of depth 10 at most, all features considered at every split."""
+    return RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42, **COLUMNS)
+
+
+def gradient_boosting() -> GBTRegressor:
+    """100 rounds of regression trees of depth 6 at most, squared error, learning rate 0.1."""
+    return GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.1, lossType="squared", seed=42, **COLUMNS)
+
+
+def fit_per_pair(training_sets: DataFrame, estimator) -> list[tuple[str, DataFrame, object]]:
+    """Per currency pair: its name, its rows and the model fitted to its ``train`` rows."""
+    rows = checkpointed(training_sets.select(
+        "currency_pair", "date", "split", array_to_vector("scaled").alias("inputs"), "target"))
+    pairs = [r.currency_pair for r in rows.select("currency_pair").distinct().orderBy("currency_pair").collect()]
+
+    def fit(pair: str):
+        # One pair has at most one row a day, which fits one task.
+        own = rows.where(F.col("currency_pair") == pair).coalesce(1)
+        return pair, own, estimator.fit(own.where("split = 'train'"))
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return list(pool.map(inheritable_thread_target(rows.sparkSession)(fit), pairs))
+
+
+def predictions(training_sets: DataFrame, estimator) -> DataFrame:
+    """Target and prediction of every row, training and test alike, by its pair's model."""
+    columns = ["currency_pair", "date", "split", "target", "prediction"]
+    fitted = fit_per_pair(training_sets, estimator)
+    empty = training_sets.select("currency_pair", "date", "split", "target", F.lit(0.0).alias("prediction")).where("false")
+    return reduce(DataFrame.unionByName, [model.transform(own).select(*columns) for _, own, model in fitted], empty)
+
+
+def feature_importance(training_sets: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` features of each pair's forest by impurity decrease; equal shares if it never splits."""
+    rows = []
+    for pair, _, model in fit_per_pair(training_sets, random_forest()):
+        shares = model.featureImportances.toArray()
+        if not shares.any():
+            shares = shares + 1 / len(FEATURE_NAMES)
+        order = sorted(range(len(shares)), key=lambda j: (-shares[j], j))[:top]
+        rows += [(pair, rank, FEATURE_NAMES[j], float(shares[j])) for rank, j in enumerate(order, 1)]
+    return training_sets.sparkSession.createDataFrame(
+        rows, "currency_pair string, rank int, feature string, importance double")

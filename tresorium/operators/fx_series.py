@@ -181,14 +181,6 @@ def feature_columns(calendar: DataFrame) -> DataFrame:
     return out.filter(F.col("i") >= 30)
 
 
-def forward_target(calendar: DataFrame, horizon: int) -> DataFrame:
-    """``target = rate[i + horizon] / rate[i] - 1`` per pair and day (NULL at the end)."""
-    w = _by_pair()
-    return calendar.select(
-        "currency_pair", "date",
-        (F.try_divide(F.lead("rate", horizon).over(w), F.col("rate")) - F.lit(1.0)).alias("target"))
-
-
 def features(calendar: DataFrame, horizon: int = 7) -> DataFrame:
     """The 19 features and the forward return over ``horizon`` days."""
     w = _by_pair()
@@ -388,14 +380,17 @@ def drift_curve(calendar: DataFrame, as_of: dt.date, steps: int = 30, mean_error
 
 
 def open_exposure(ap: DataFrame, ar: DataFrame, quotes: DataFrame, clean: DataFrame, as_of: dt.date) -> DataFrame:
-    """Open (unpaid) payables and uncollected receivables per currency, netted and valued in US dollars.
+    """Payables and receivables open at ``as_of`` per currency, netted and valued in US dollars.
 
+    An item is open if it was issued by ``as_of`` and not paid by then.
     Each ledger is first reduced to one row per currency; only those rows meet
     the rate lookup, at the latest rate on or before ``as_of``.
     """
-    open_ap = ap.filter(F.col("actual_payment_date").isNull()).groupBy("currency").agg(
+    paid = F.col("actual_payment_date")
+    is_open = (F.col("issue_date") <= F.lit(as_of)) & (paid.isNull() | (paid > F.lit(as_of)))
+    open_ap = ap.filter(is_open).groupBy("currency").agg(
         F.sum("amount").alias("open_payables"), F.count(F.lit(1)).alias("open_payable_count"))
-    open_ar = ar.filter(F.col("actual_payment_date").isNull()).groupBy("currency").agg(
+    open_ar = ar.filter(is_open).groupBy("currency").agg(
         F.sum("amount").alias("open_receivables"), F.count(F.lit(1)).alias("open_receivable_count"))
     z = F.lit(0).cast("decimal(28,2)")
     both = open_ap.join(open_ar, "currency", "full").select(

@@ -91,11 +91,12 @@ def metrics(inv: DataFrame, scenarios: DataFrame, ar: DataFrame, rates: Rates =
 
     def source(name: str, delay: str, with_opt: bool) -> DataFrame:
         d = F.col(delay)
-        m = (F.when(F.col("currency") != "USD", 1 + F.col("opt_fx") / 100.0).otherwise(1.0)) if with_opt else F.lit(1.0)
+        m = F.when(F.col("currency") != "USD", 1 + F.col("opt_fx") / 100.0).otherwise(1.0)
         return inv.agg(
             F.sum(d).alias("sum_delay"), F.count(d).alias("cnt_delay"),
             F.sum(F.when(d > 0, amt * d)).alias("cap"),
-            F.sum(amt * m).alias("Sm"),
+            # Without a rate effect the exact decimal sum keeps equal scenarios equal to the last digit.
+            (F.sum(amt * m) if with_opt else F.sum("amount").cast("double")).alias("Sm"),
             (F.avg("opt_conf") if with_opt else F.lit(None).cast("double")).alias("conf"),
         ).withColumn("source", F.lit(name))
 

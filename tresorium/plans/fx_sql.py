@@ -158,9 +158,11 @@ RECEIVABLES_USD_EQUIVALENT_SQL = (PAYABLES_USD_EQUIVALENT_SQL.replace(CURRENT_AP
                                   .replace("current_ap", "current_ar"))
 
 OPEN_FX_EXPOSURE_SQL = f"""WITH {CURRENT_AP}, {CURRENT_AR}, {CLEAN_FX},
-oap AS (SELECT currency, sum(amount) AS p, count(*) AS pc FROM current_ap WHERE actual_payment_date IS NULL
+oap AS (SELECT currency, sum(amount) AS p, count(*) AS pc FROM current_ap
+        WHERE issue_date <= DATE '2024-07-01' AND (actual_payment_date IS NULL OR actual_payment_date > DATE '2024-07-01')
         GROUP BY 1),
-oar AS (SELECT currency, sum(amount) AS r, count(*) AS rc FROM current_ar WHERE actual_payment_date IS NULL
+oar AS (SELECT currency, sum(amount) AS r, count(*) AS rc FROM current_ar
+        WHERE issue_date <= DATE '2024-07-01' AND (actual_payment_date IS NULL OR actual_payment_date > DATE '2024-07-01')
         GROUP BY 1),
 b AS (SELECT coalesce(oap.currency, oar.currency) AS currency, CAST(coalesce(p, 0) AS DECIMAL(28,2)) AS p,
              CAST(coalesce(r, 0) AS DECIMAL(28,2)) AS r, coalesce(pc, 0) AS pc, coalesce(rc, 0) AS rc

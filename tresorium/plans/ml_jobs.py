@@ -1,67 +1,23 @@
-"""Packaged machine-learned FX jobs: hold-out scoring, importances, forecasts and attributions."""
+"""Packaged tree models of the 7-day forward rate return: predictions and feature importances."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tresorium.operators import fx_ml as ML
-from tresorium.operators import fx_series as X
 from tresorium.plans.fx_jobs import training_set
-from tresorium.plans.fx_jobs import calendar
-from tresorium.plans.inputs import fx, raw
-from tresorium.session import shared_dir
 
 
 def fx_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = ML.holdout_predictions(training_set(spark, data_dir), ("random_forest",))
-    return preds.select("currency_pair", "date", "target", "prediction")
+    """Training and test rows of each pair with the prediction of its random forest."""
+    return ML.predictions(training_set(spark, data_dir), ML.random_forest())
 
 
 def fx_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = ML.holdout_predictions(training_set(spark, data_dir), ("gradient_boosting",))
-    return preds.select("currency_pair", "date", "target", "prediction")
+    """Training and test rows of each pair with the prediction of its boosted trees."""
+    return ML.predictions(training_set(spark, data_dir), ML.gradient_boosting())
 
 
 def fx_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ML.feature_importance(training_set(spark, data_dir)).select("currency_pair", "rank", "feature",
-                                                                       "importance")
-
-
-def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per valid request key, the forest forecast and its attributions, plus requests and calendar."""
-    cal = calendar(spark, data_dir)
-    req = raw(spark, data_dir, "forecast_requests").filter(F.col("days_ahead").between(1, 30))
-    keys = req.select("currency_pair", F.col("prediction_date").alias("as_of"),
-                      F.col("days_ahead").alias("horizon")).distinct()
-    feats = X.feature_columns(cal)
-    sets = X.training_sets(feats, cal, keys)
-    probes = ML.probe_rows(feats, sets.select(*ML.KEY).distinct())
-    explained = ML.explain_forecasts(sets, probes)
-    shared_dir(spark)
-    explained = explained.checkpoint(eager=True)
-    req_keys = req.select("request_id", "currency_pair", F.col("prediction_date").alias("as_of"),
-                          F.col("days_ahead").alias("horizon"))
-    return explained, req_keys, cal
-
-
-def fx_ml_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    explained, req_keys, cal = _explained(spark, data_dir)
-    rates = cal.select("currency_pair", F.col("date").alias("feature_date"), F.col("rate").alias("current_rate"))
-    j = req_keys.join(explained, ML.KEY).join(rates, ["currency_pair", "feature_date"], "left")
-    chg = F.col("predicted_change")
-    return j.select("request_id", "feature_date", "current_rate", "predicted_change",
-                    (F.col("current_rate") * (1 + chg)).alias("predicted_rate"), (chg < 0).alias("is_delay_favorable"))
-
-
-def fx_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    explained, req_keys, _ = _explained(spark, data_dir)
-    top = ML.ranked_attributions(explained).filter(F.col("rank") <= 5)
-    return req_keys.join(top, ML.KEY).select("request_id", "rank", "feature", "attribution", "base_value")
-
-
-def fx_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    explained, req_keys, _ = _explained(spark, data_dir)
-    summary = ML.attribution_summary(ML.ranked_attributions(explained))
-    return req_keys.join(summary, ML.KEY).select("request_id", "drivers", "directions", "strengths",
-                                                 "attribution_confidence")
+    """The ten most important features of each pair's random forest."""
+    return ML.feature_importance(training_set(spark, data_dir))
