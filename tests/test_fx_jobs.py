@@ -72,3 +72,19 @@ def test_drift_band_hand_case(spark):
         forecast_confidence(F.lit(0.02), F.col("v")).alias("c")).collect()[0]
     assert (row.lo, row.hi) == pytest.approx((0.9804, 1.0196))
     assert row.c == pytest.approx(0.68)
+
+
+def test_hedges_limit_the_loss(spark):
+    from tresorium.operators.fx_series import hedges
+    # Long euros lose when EUR/USD falls; short yen lose when a dollar buys fewer yen.
+    rows = [("EUR", 1000.0, "EUR/USD", False, 1.0, 0.96, 1.1), ("JPY", -1000.0, "USD/JPY", True, 100.0, 80.0, 120.0),
+            ("GBP", 0.0, "GBP/USD", False, 1.0, 0.9, 1.1), ("CHF", 50.0, "CHF/USD", False, 1.0, 0.996, 1.1),
+            ("SEK", 50.0, None, None, None, None, None)]
+    exposures = spark.createDataFrame(rows, "currency string, net_exposure double, fx_pair string, inverse boolean, "
+                                            "current_rate double, lower_bound double, upper_bound double")
+    got = {r.currency: (r.loss_pct, r.hedge_ratio, r.hedge_amount) for r in hedges(exposures, 0.5).collect()}
+    assert got["EUR"] == pytest.approx((4.0, 0.875, 875.0))
+    assert got["JPY"] == pytest.approx((25.0, 0.98, -980.0))
+    assert got["GBP"] == (0.0, 0.0, 0.0)
+    assert got["CHF"] == pytest.approx((0.4, 0.0, 0.0))
+    assert got["SEK"] == (None, None, None)

@@ -416,3 +416,25 @@ def open_exposure(ap: DataFrame, ar: DataFrame, quotes: DataFrame, clean: DataFr
         F.when(~is_usd & has, F.col("rate_date")).alias("fx_date"),
         usd("open_payables").alias("open_payables_usd"), usd("open_receivables").alias("open_receivables_usd"),
         usd("net_exposure").alias("net_exposure_usd"))
+
+
+def hedges(exposures: DataFrame, risk_tolerance: float) -> DataFrame:
+    """Share and amount of each net exposure to hedge, so that a move to either band loses no more than tolerated.
+
+    Rows hold ``currency, net_exposure, fx_pair, inverse, current_rate, lower_bound, upper_bound``;
+    ``inverse`` says that the rate is the price of a US dollar.  The loss is the larger fall in the
+    exposure's US-dollar value, in percent of its absolute value.
+    """
+    now = F.col("current_rate")
+
+    def loss(bound: str) -> F.Column:
+        value_ratio = F.when(F.col("inverse"), now / F.col(bound)).otherwise(F.col(bound) / now)
+        return F.lit(100.0) * F.signum(F.col("net_exposure").cast("double")) * (1 - value_ratio)
+
+    known = now.isNotNull()
+    worst = F.greatest(F.lit(0.0), loss("lower_bound"), loss("upper_bound"))
+    ratio = F.when(F.col("loss_pct") > 0, F.greatest(F.lit(0.0), 1 - risk_tolerance / F.col("loss_pct"))).otherwise(0.0)
+    return (exposures.withColumn("loss_pct", F.when(known, worst))
+            .withColumn("hedge_ratio", F.when(known, ratio))
+            .select("currency", "net_exposure", "fx_pair", "current_rate", "lower_bound", "upper_bound", "loss_pct",
+                    "hedge_ratio", (F.col("hedge_ratio") * F.col("net_exposure").cast("double")).alias("hedge_amount")))

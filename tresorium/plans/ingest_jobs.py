@@ -1,7 +1,7 @@
-"""Packaged merge and streaming-ingest jobs.
+"""Packaged merge, streaming-ingest and CSV-loading jobs.
 
-Each job builds its table under a fresh folder of the session's shared
-folder, merging all of the extract into an empty table, and returns the
+Merges and streams build their table under a fresh folder of the session's shared
+folder, merging all of the extract into an empty table, and return the
 table's latest committed version.  The streams read every extract file named
 ``<table>*.parquet`` in the data folder (for example ``payables.parquet`` or
 ``payables-2024-07-01.parquet``); files arriving later are picked up by the
@@ -11,12 +11,15 @@ next run from the same checkpoint.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tresorium.plans.inputs import raw
 from tresorium.session import output_path
-from tresorium.sources.ledgers import PAYABLES, RECEIVABLES
+from tresorium.sources.csv_extracts import EXTRACTS, read_extract, require_files
+from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, clean_fx, current_ledger, write_table
 from tresorium.sources.upsert import merge_ledger
 from tresorium.streaming import ingest
 
@@ -54,3 +57,24 @@ def fx_quotes_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = output_path(spark, "fx_quotes_stream")
     return ingest.ingest_fx_quotes(spark, extract_files(data_dir, "fx_quotes"), os.path.join(base, "quotes"),
                                    os.path.join(base, "rates"), os.path.join(base, "checkpoint"))
+
+
+def load_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the CSV extracts of ``folder`` into both ledger tables and the rate table.
+
+    Rejected records are written to a table of their own, with file and reason.  Returns
+    one row per invoice of both ledgers.
+    """
+    require_files(spark, folder)
+    extracts = {table: read_extract(spark, folder, table) for table in EXTRACTS}
+    accepted = {table: records for table, (records, _) in extracts.items()}
+    write_table(reduce(DataFrame.unionByName, [rejected for _, rejected in extracts.values()]),
+                output_path(spark, "rejected_records"))
+    write_table(clean_fx(accepted["fx_quotes"]), output_path(spark, "fx_rates"))
+    ledgers = []
+    for spec in (PAYABLES, RECEIVABLES):
+        ledger = write_table(current_ledger(accepted[spec.name], spec), output_path(spark, f"{spec.name}_ledger"))
+        ledgers.append(ledger.select(
+            F.lit(spec.name).alias("ledger"), "invoice_id", F.col(spec.party).alias("party"), "issue_date",
+            F.col(spec.target_date).alias("planned_date"), "amount", "currency", "actual_payment_date", "recorded_at"))
+    return ledgers[0].unionByName(ledgers[1])
