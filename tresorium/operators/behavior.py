@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tresorium.functions.columns import add_fractional_days, codes, days_between_floor, monday, money_sum
+from tresorium.session import checkpointed
 from tresorium.sources.ledgers import LedgerSpec
 
 ALL_CURRENCIES = "all_currencies"
@@ -202,14 +203,18 @@ def portfolio_forecast(horizon_items: DataFrame, prefix: str, party_col: str, to
     """
     week = monday(F.to_date(F.col(f"expected_{prefix}_at")))
     has_prof = F.col("profile_level") != "none"
-    rows = horizon_items.withColumn("week_start", week)
-    agg = rows.rollup("week_start").agg(
-        F.count(F.lit(1)).alias("payments"),
+    known = F.when(has_prof, F.col("predictability"))
+    # Weeks, total and leading parties all come from one table of sums per week and party.
+    sums = checkpointed(horizon_items.groupBy(week.alias("week_start"), F.col(party_col).alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.sum(known).alias("p"),
+        F.count(known).alias("pn")))
+    agg = sums.rollup("week_start").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("payments"),
         money_sum("amount").alias("total_amount"),
-        F.coalesce(F.avg(F.when(has_prof, F.col("predictability"))), F.lit(0.0)).alias("mean_predictability"),
+        F.coalesce(F.try_divide(F.sum("p"), F.sum("pn")), F.lit(0.0)).alias("mean_predictability"),
         F.grouping_id().alias("_g"),
     ).filter((F.col("_g") == 1) | F.col("week_start").isNotNull())
-    per_party = horizon_items.groupBy(F.col(party_col).alias("name")).agg(F.sum("amount").alias("_t"))
+    per_party = sums.groupBy("name").agg(F.sum("amount").alias("_t"))
     # Global top-k (each partition keeps k rows, then one merge), so only k
     # rows are ever collected into the list.
     best = per_party.orderBy(F.col("_t").desc(), F.col("name").asc()).limit(k)

@@ -162,31 +162,32 @@ def delay_netting_effect(flows_wide: DataFrame, flows: DataFrame, delays=(3, 7,
     ``flows_wide`` supplies the daily totals and must reach ``max(delays)`` days
     past the horizon of ``flows``.  ``improvement`` re-measures only the
     original day; ``net_improvement`` also counts the day the payment moves to.
-    The daily totals are one row per day and currency, so both lookups are
-    equi-joins on ``(date, currency)`` against a small table.
+    Each day and currency first gets the totals of the days it could move to, so
+    a payment meets one small table, once.
     """
-    daily = daily_sides(flows_wide)
+    daily = daily_sides(flows_wide).select("date", "currency", "outflow", "inflow")
+    k = F.col("k")
+    later = daily.withColumn("k", F.explode(F.array(*[F.lit(d) for d in delays]))).groupBy(
+        F.date_sub("date", k).alias("date"), "currency").agg(
+        *[F.max(F.when(k == d, F.col(side))).alias(f"{side}_{d}") for d in delays for side in ("outflow", "inflow")])
     pay = flows.filter(F.col("flow_type") == OUT).select(
         "invoice_id", "currency", F.col("expected_date").alias("date"), "amount")
-    k_arr = F.array(*[F.lit(k) for k in delays])
-    opts = pay.select("*", F.explode(k_arr).alias("k"))
-    here = daily.select("date", "currency", F.col("outflow").alias("o0"), F.col("inflow").alias("i0"))
-    there = daily.select(F.col("date").alias("d2"), F.col("currency").alias("c2"),
-                         F.col("outflow").alias("o1"), F.col("inflow").alias("i1"))
-    j = (opts.join(here, ["date", "currency"], "left")
-         .join(there, (F.col("d2") == F.date_add("date", F.col("k"))) & (F.col("c2") == F.col("currency")), "left"))
-    z = F.lit(0).cast("decimal(28,2)")
-    o0, i0 = F.coalesce("o0", z), F.coalesce("i0", z)
-    o1, i1 = F.coalesce("o1", z), F.coalesce("i1", z)
+    j = pay.join(daily.join(later, ["date", "currency"], "left"), ["date", "currency"], "left")
     a = F.col("amount")
-    imp = F.least(o0 - a, i0) - F.least(o0, i0)
-    full = imp + F.least(o1 + a, i1) - F.least(o1, i1)
-    scored = j.select("invoice_id", "currency", "date", "amount", "k",
-                      imp.cast("decimal(28,2)").alias("imp"), full.cast("decimal(28,2)").alias("full"))
-    best = scored.groupBy("invoice_id", "currency", "date", "amount").agg(
-        F.max(F.struct(F.col("imp"), (-F.col("k")).alias("nk"))).alias("b"),
-        F.max(F.struct(F.col("full"), (-F.col("k")).alias("nk"))).alias("n"),
-    )
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(column, F.lit(0).cast("decimal(28,2)"))
+
+    def gain(day: str, moved: F.Column) -> F.Column:
+        out, into = total(f"outflow{day}"), total(f"inflow{day}")
+        return F.least(out + moved, into) - F.least(out, into)
+
+    here = gain("", -a)
+    net = [F.struct((here + gain(f"_{d}", a)).cast("decimal(28,2)").alias("full"), F.lit(-d).alias("nk")) for d in delays]
+    best = j.select(
+        "invoice_id", "currency", "date", "amount",
+        F.struct(here.cast("decimal(28,2)").alias("imp"), F.lit(-min(delays)).alias("nk")).alias("b"),
+        (F.greatest(*net) if len(net) > 1 else net[0]).alias("n"))
     return best.select(
         "invoice_id", "currency", "date", "amount",
         F.when(F.col("b.imp") > 0, -F.col("b.nk")).otherwise(0).cast("int").alias("best_delay"),

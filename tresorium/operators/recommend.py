@@ -180,12 +180,12 @@ def alternatives(scored: DataFrame, max_rank: int = 4) -> DataFrame:
 
 def explanations(scored: DataFrame) -> DataFrame:
     """Codes explaining the chosen option, with its margin over the best different date."""
-    best = scored.filter(F.col("rank") == 1)
-    other = scored.select("request_id", F.col("option_date").alias("_od"), F.col("composite").alias("_oc"))
-    chosen = best.select("request_id", F.col("option_date").alias("_bd"))
-    runner = other.join(chosen, "request_id").filter(F.col("_od") != F.col("_bd")).groupBy("request_id") \
-        .agg(F.max("_oc").alias("_runner"))
-    j = best.join(runner, "request_id", "left")
+    # Both windows use the partitioning by request that the ranking has already made.
+    request = Window.partitionBy("request_id")
+    best_date = F.max(F.when(F.col("rank") == 1, F.col("option_date"))).over(request)
+    runner_up = F.max(F.when(F.col("option_date") != F.col("_best_date"), F.col("composite"))).over(request)
+    j = (scored.withColumn("_best_date", best_date).withColumn("_runner", runner_up)
+         .filter(F.col("rank") == 1))
     d, comp = F.col("delay"), F.col("composite")
     margin = comp - F.col("_runner")
     return j.select(

@@ -10,27 +10,30 @@ from pyspark.sql import functions as F
 from tresorium.functions.columns import norm_currency
 from tresorium.operators import behavior as B
 from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw
+from tresorium.session import checkpointed
 from tresorium.sources.ledgers import PAYABLES, RECEIVABLES
 
 PORTFOLIO_HORIZON = 90
 
 
 def _ap_profiles(spark, data_dir):
+    """Current payables and their profiles, written once for the job's several lookups."""
     ap = current_ap(spark, data_dir)
-    return ap, B.profiles(ap, PAYABLES)
+    return ap, checkpointed(B.profiles(ap, PAYABLES))
 
 
 def _ar_profiles(spark, data_dir):
+    """Current receivables and their profiles, written once for the job's several lookups."""
     ar = current_ar(spark, data_dir)
-    return ar, B.profiles(ar, RECEIVABLES)
+    return ar, checkpointed(B.profiles(ar, RECEIVABLES))
 
 
 def payment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.profile_output(_ap_profiles(spark, data_dir)[1], PAYABLES)
+    return B.profile_output(B.profiles(current_ap(spark, data_dir), PAYABLES), PAYABLES)
 
 
 def collection_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.profile_output(_ar_profiles(spark, data_dir)[1], RECEIVABLES)
+    return B.profile_output(B.profiles(current_ar(spark, data_dir), RECEIVABLES), RECEIVABLES)
 
 
 def monthly_lag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

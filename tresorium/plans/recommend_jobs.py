@@ -54,8 +54,11 @@ def payment_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def option_fx_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select("request_id", "position", "fx_pair", "horizon", "change_pct", "fx_score",
-                                           "fx_confidence", "favourable", "fx_status")
+    pairs = X.usd_pair_map(raw(spark, data_dir, "fx_quotes"))
+    curve = X.drift_curve(calendar(spark, data_dir), REPORT_DATE)
+    return R.fx_leg(R.options(request_rows(spark, data_dir)), pairs, curve, REPORT_DATE).select(
+        "request_id", "position", "fx_pair", "horizon", "change_pct", "fx_score", "fx_confidence", "favourable",
+        "fx_status")
 
 
 def option_netting_score(spark: SparkSession, data_dir: str) -> DataFrame:
