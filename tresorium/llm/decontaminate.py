@@ -1,10 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds find passages, Smith-Waterman alignment scores them.
+"""Benchmark decontamination: n-gram seeds find passages, Smith-Waterman alignment scores them.
 
 Texts and test items are taken as words without punctuation, A-Z in lower case.  A
-passage that shares a run of five words with an item is a candidate.  Runs that the
-corpus holds far more often than the item's other runs are boilerplate and seed
-nothing.  A local alignment of the words then tells edited or paraphrased copies
-from chance matches: its score is 1 for an exact copy of the whole item.
+passage that shares a run of five words with an item is a candidate, however often the
+corpus holds that run, so the verdict on a text does not depend on other texts.  A
+local alignment of the words then tells edited or paraphrased copies from chance
+matches: its score is 1 for an exact copy of the whole item.
 """
 
 from __future__ import annotations
@@ -13,18 +13,15 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tresorium.llm.text_blocks import blocks, map_texts, mix, span_hashes, utf8, word_spans
-from tresorium.session import checkpointed
 
 SEED_WORDS = 5
 MIN_SCORE = 0.8
-#: A seed is common if the corpus holds it this many times as often as the median seed of its item.
-COMMON_TIMES = 10
 ITEM_BLOCK_BYTES = 16 << 20
 
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -91,8 +88,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     return best / (MATCH * np.maximum((item != 0).sum(axis=1), 1))
 
 
-def _candidates(items):
-    """Passages around seed hits: one row for each stretch of hits on nearly the same diagonal."""
+def _matches(items, min_score: float, item_type: pa.DataType):
+    """Aligns the passages around seed hits: one for each stretch of hits on nearly the same diagonal."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = items.value
         sizes = np.array([len(w) for w in index.words], np.int64)
@@ -105,7 +102,7 @@ def _candidates(items):
             at, item = first[hit], index.item[entry]
             owner, diagonal = text[at], at - index.position[entry]
             order = np.lexsort((diagonal, item, owner))
-            at, item, owner, diagonal, hit = at[order], item[order], owner[order], diagonal[order], hit[order]
+            at, item, owner, diagonal = at[order], item[order], owner[order], diagonal[order]
             slack = np.maximum(4, sizes[item] // 4)
             new = np.ones(len(at), bool)
             new[1:] = (owner[1:] != owner[:-1]) | (item[1:] != item[:-1]) | (diagonal[1:] - diagonal[:-1] > slack[1:])
@@ -115,42 +112,30 @@ def _candidates(items):
             text_last = np.searchsorted(text, owner[begin], "right")
             low = np.maximum(diagonal[begin] - slack[begin], text_first)
             high = np.minimum(diagonal[stop - 1] + sizes[item[begin]] + slack[begin], text_last)
+            scores = _scores(index, words, item[begin], low, high)
+            found = np.flatnonzero(scores >= min_score)
             base = offsets[owner[begin]]
             yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(owner[begin])), pa.array(item[begin].astype(np.int64)),
-                pa.array(starts[np.minimum.reduceat(at, begin)] - base),
-                pa.array(ends[np.maximum.reduceat(at, begin) + SEED_WORDS - 1] - base),
-                pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
-                pa.array([np.unique(seeds[hit[a:b]]).view(np.int64) for a, b in zip(begin, stop)], pa.list_(pa.int64())),
-            ], names=["id", "item", "start", "end", "words", "seeds"])
+                ids.take(pa.array(owner[begin][found])), pa.array([index.ids[i] for i in item[begin][found]], item_type), pa.array(scores[found]),
+                pa.array((starts[np.minimum.reduceat(at, begin)] - base)[found]),
+                pa.array((ends[np.maximum.reduceat(at, begin) + SEED_WORDS - 1] - base)[found]),
+            ], names=["id", "item_id", "score", "start", "end"])
     return run
 
 
-def _rare_seeds(index: Items, counts: pd.DataFrame) -> set[tuple[int, int]]:
-    """``(item, seed)`` for the seeds that are not common for their item."""
-    table = pd.DataFrame({"item": index.item, "seed": index.seeds.view(np.int64)}).merge(counts, on="seed")
-    usual = table.groupby("item")["count"].transform("median")
-    rare = table[table["count"] <= COMMON_TIMES * usual]
-    return set(zip(rare["item"].tolist(), rare["seed"].tolist()))
-
-
-def _score(items, rare, min_score: float):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, seeds = items.value, rare.value
-        for frame in frames:
-            frame = frame[[any((i, s) in seeds for s in own) for i, own in zip(frame["item"], frame["seeds"])]]
-            scores = np.zeros(len(frame))
-            lengths = np.array([len(w) // 8 for w in frame["words"]], np.int64)
-            order, k = np.argsort(lengths), 0
-            while k < len(order):
-                rows = order[k:k + max(1, (1 << 18) // int(lengths[order[min(k + 2000, len(order) - 1)]]))][:2000]
-                passages = [np.frombuffer(frame["words"].iat[r], np.uint64) for r in rows]
-                wanted = [index.words[frame["item"].iat[r]] for r in rows]
-                scores[rows] = align(_filled(wanted), _filled(passages))
-                k += len(rows)
-            frame = frame.assign(score=scores, item_id=[index.ids[i] for i in frame["item"]])
-            yield frame.loc[frame["score"] >= min_score, ["id", "item_id", "score", "start", "end"]]
-    return run
+def _scores(index: Items, words: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The score of each passage ``words[low:high]`` with its item; equal pairs are aligned once."""
+    pairs: dict[tuple[int, bytes], int] = {}
+    pair = np.array([pairs.setdefault((i, words[a:b].tobytes()), len(pairs)) for i, a, b in zip(item.tolist(), low, high)], np.int64)
+    chosen = np.unique(pair, return_index=True)[1]
+    lengths = (high - low)[chosen]
+    scores = np.zeros(len(chosen))
+    order, k = np.argsort(lengths), 0
+    while k < len(order):
+        rows = order[k:k + max(1, (1 << 18) // int(lengths[order[min(k + 2000, len(order) - 1)]]))][:2000]
+        scores[rows] = align(_filled([index.words[item[r]] for r in chosen[rows]]), _filled([words[low[r]:high[r]] for r in chosen[rows]]))
+        k += len(rows)
+    return scores[pair]
 
 
 def _filled(rows: list[np.ndarray]) -> np.ndarray:
@@ -173,17 +158,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + total // ITEM_BLOCK_BYTES
     kind, item_kind = docs.schema[id_col].dataType.simpleString(), items.schema["id"].dataType.simpleString()
+    item_type = to_arrow_type(items.schema["id"].dataType)
     found = []
     for block in range(count):
         index = Items(items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).collect())
         shared = spark.sparkContext.broadcast(index)
-        passages = checkpointed(map_texts(docs, id_col, text_col, _candidates(shared),
-                                          f"id {kind}, item bigint, start bigint, end bigint, words binary, seeds array<bigint>"))
-        # At most one row per seed of this block.
-        counts = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").count().toPandas()
-        rare = spark.sparkContext.broadcast(_rare_seeds(index, counts))
-        found.append(passages.mapInPandas(_score(shared, rare, min_score),
-                                          f"id {kind}, item_id {item_kind}, score double, start bigint, end bigint"))
+        found.append(map_texts(docs, id_col, text_col, _matches(shared, min_score, item_type),
+                               f"id {kind}, item_id {item_kind}, score double, start bigint, end bigint"))
     best = found[0]
     for more in found[1:]:
         best = best.unionAll(more)
