@@ -5,6 +5,10 @@ passage that shares a run of five words with an item is a candidate, however oft
 corpus holds that run, so the verdict on a text does not depend on other texts.  A
 local alignment of the words then tells edited or paraphrased copies from chance
 matches: its score is 1 for an exact copy of the whole item.
+
+A long quote counts whatever share of the item it covers: a stretch of the alignment
+in which at least four of five words are equal, and at least twenty in all.  For
+items under 25 words, four fifths of the item's words are enough.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from tresorium.llm.text_blocks import blocks, map_texts, mix, span_hashes, utf8,
 
 SEED_WORDS = 5
 MIN_SCORE = 0.8
+#: Equal words that make a stretch a quote, if there are at least ``EQUAL_PER_CHANGE`` of them for each word changed, added or left out.
+QUOTE_WORDS = 20
+EQUAL_PER_CHANGE = 4
 ITEM_BLOCK_BYTES = 16 << 20
 
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -88,6 +95,33 @@ def align(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     return best / (MATCH * np.maximum((item != 0).sum(axis=1), 1))
 
 
+def is_quote(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Which word rows share a quote; zero fills up rows."""
+    none = -(1 << 20)
+    column = EQUAL_PER_CHANGE * np.arange(passage.shape[1] + 1, dtype=np.int32)
+    # By number of equal words so far, the last one for all from QUOTE_WORDS on: how many more there are than the changes take.
+    above = np.full((len(passage), QUOTE_WORDS + 1, passage.shape[1] + 1), none, np.int32)
+    above[:, 0] = 0
+    best = np.full((len(passage), QUOTE_WORDS + 1), none, np.int32)
+    for k in range(item.shape[1]):
+        word = item[:, k, None]
+        equal = np.where(((passage == word) & (word != 0))[:, None], above[:, :, :-1] + 1, none)
+        row = above - EQUAL_PER_CHANGE
+        np.maximum(row[:, :, 1:], above[:, :, :-1] - EQUAL_PER_CHANGE, out=row[:, :, 1:])
+        np.maximum(row[:, 1:, 1:], equal[:, :-1], out=row[:, 1:, 1:])
+        np.maximum(row[:, -1, 1:], equal[:, -1], out=row[:, -1, 1:])
+        row[:, 0] = 0
+        above = np.maximum.accumulate(row + column, axis=2) - column
+        np.maximum(best, above.max(axis=2), out=best)
+    enough = np.arange(QUOTE_WORDS + 1) >= _quote_words((item != 0).sum(axis=1))[:, None]
+    return ((best >= 0) & enough).any(axis=1)
+
+
+def _quote_words(sizes: np.ndarray) -> np.ndarray:
+    """How many equal words make a quote of items of these sizes."""
+    return np.minimum(QUOTE_WORDS, -(-sizes * EQUAL_PER_CHANGE // (EQUAL_PER_CHANGE + 1)))
+
+
 def _matches(items, min_score: float, item_type: pa.DataType):
     """Aligns the passages around seed hits: one for each stretch of hits on nearly the same diagonal."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +146,8 @@ def _matches(items, min_score: float, item_type: pa.DataType):
             text_last = np.searchsorted(text, owner[begin], "right")
             low = np.maximum(diagonal[begin] - slack[begin], text_first)
             high = np.minimum(diagonal[stop - 1] + sizes[item[begin]] + slack[begin], text_last)
-            scores = _scores(index, words, item[begin], low, high)
-            found = np.flatnonzero(scores >= min_score)
+            scores, accepted = _scores(index, words, item[begin], low, high, min_score)
+            found = np.flatnonzero(accepted)
             base = offsets[owner[begin]]
             yield pa.RecordBatch.from_arrays([
                 ids.take(pa.array(owner[begin][found])), pa.array([index.ids[i] for i in item[begin][found]], item_type), pa.array(scores[found]),
@@ -123,19 +157,32 @@ def _matches(items, min_score: float, item_type: pa.DataType):
     return run
 
 
-def _scores(index: Items, words: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The score of each passage ``words[low:high]`` with its item; equal pairs are aligned once."""
+def _scores(index: Items, words: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray,
+            min_score: float) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each passage ``words[low:high]`` with its item, and whether it counts; equal pairs are aligned once."""
     pairs: dict[tuple[int, bytes], int] = {}
     pair = np.array([pairs.setdefault((i, words[a:b].tobytes()), len(pairs)) for i, a, b in zip(item.tolist(), low, high)], np.int64)
     chosen = np.unique(pair, return_index=True)[1]
-    lengths = (high - low)[chosen]
-    scores = np.zeros(len(chosen))
-    order, k = np.argsort(lengths), 0
-    while k < len(order):
-        rows = order[k:k + max(1, (1 << 18) // int(lengths[order[min(k + 2000, len(order) - 1)]]))][:2000]
-        scores[rows] = align(_filled([index.words[item[r]] for r in chosen[rows]]), _filled([words[low[r]:high[r]] for r in chosen[rows]]))
-        k += len(rows)
-    return scores[pair]
+    item, low, high = item[chosen], low[chosen], high[chosen]
+
+    def aligned(function, some: np.ndarray, cells: int) -> np.ndarray:
+        """``function`` of the chosen pairs, for rows of similar length at a time."""
+        out, order, k = np.zeros(len(some)), np.argsort((high - low)[some]), 0
+        while k < len(order):
+            longest = int((high - low)[some[order[min(k + 2000, len(order) - 1)]]])
+            rows = order[k:k + max(1, cells // longest)][:2000]
+            out[rows] = function(_filled([index.words[item[r]] for r in some[rows]]), _filled([words[low[r]:high[r]] for r in some[rows]]))
+            k += len(rows)
+        return out
+
+    scores = aligned(align, np.arange(len(chosen)), 1 << 18)
+    accepted = scores >= min_score
+    # A quote of n equal words has at most n / EQUAL_PER_CHANGE changes, so a lower alignment score rules it out.
+    sizes = np.array([len(index.words[i]) for i in item.tolist()], np.int64)
+    least = (MATCH + MISMATCH / EQUAL_PER_CHANGE) * _quote_words(sizes)
+    open_ = np.flatnonzero(~accepted & (scores * MATCH * sizes >= least - 1e-6))
+    accepted[open_] = aligned(is_quote, open_, (1 << 18) // QUOTE_WORDS) > 0
+    return scores[pair], accepted[pair]
 
 
 def _filled(rows: list[np.ndarray]) -> np.ndarray:
@@ -147,8 +194,9 @@ def _filled(rows: list[np.ndarray]) -> np.ndarray:
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
-    """Each document and test item that share a passage, with the best ``score`` of at least ``min_score``.
+    """Each document and test item that share a passage: one with a ``score`` of at least ``min_score``, or a long quote.
 
+    ``score`` is that of the best passage and refers to the whole item, so quotes may have lower ones.
     ``start`` and ``end`` are the bytes of the text from the first to the last shared
     run of words.  Items meet all documents in blocks of bounded size, one pass
     each.  Null texts count as empty; items of fewer than five words match nothing.
