@@ -8,8 +8,12 @@ Neighbouring windows mostly share their key and form a stretch, one for about 35
 bytes of text.  Equal windows have equal keys, so stretches that meet by key settle
 everything: where whole stretches are equal, all but the first repeat it; where
 stretches with one key differ, their windows are compared by suffix sorting, one
-bounded bucket at a time.  Each class of equal stretches is sent once per task and
-sorted once, however many copies there are.
+bucket at a time.  Each class of equal stretches is sent once per task and sorted
+once, however many copies there are.
+
+A line that many texts share gives one key to many different stretches.  From a bound
+on, the windows of such a key are compared by their own hashes instead: equal windows
+still meet, and different ones spread over all buckets.
 """
 
 from __future__ import annotations
@@ -32,9 +36,14 @@ GRAM = 32
 _SLOTS = WINDOW - GRAM + 1
 STRETCHES_PER_FILE = 1 << 20
 STRETCHES_PER_SORT = 1 << 16
+#: Keys with more different stretches than this have their windows compared by hash.
+STRETCHES_PER_KEY = 1 << 12
+WINDOWS_PER_BUCKET = 1 << 20
 MARKS_PER_FILE = 1 << 20
 BUFFERED = 1 << 20
 _U = np.uint64
+#: How the stretches of a class are compared with others: not at all, by sorting, or by the hashes of their windows.
+_ALONE, _SORTED, _HASHED = range(3)
 
 
 @dataclass
@@ -142,8 +151,8 @@ def _gather(files: int):
     return run
 
 
-def _settle(folder: str):
-    """Writes the classes that have copies or share their key with others; ``open`` marks those to be sorted."""
+def _settle(folder: str, per_key: int):
+    """Writes the classes that have copies or share their key with others; ``open`` says how they are compared."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         doc, start, key, same, state = _unpacked(group, doc=np.int64, start=np.int64, key=_U, same=_U, state=np.uint8)
         order, first = _firsts(same, doc, start)
@@ -151,11 +160,13 @@ def _settle(folder: str):
         merged = np.bitwise_or.reduceat(state[order], first)
         copies = (merged >> 1 > 0) | (np.diff(np.append(first, len(order))) > 1)
         keys, inverse, number = np.unique(key[chosen], return_inverse=True, return_counts=True)
-        open_ = (merged & 1 > 0) | (number[inverse] > 1)
-        keep = np.flatnonzero(copies | open_)
+        open_ = np.where((merged & 1 > 0) | (number[inverse] > 1), _SORTED, _ALONE).astype(np.uint8)
+        open_[number[inverse] > per_key] = _HASHED
+        keep = np.flatnonzero(copies | (open_ > 0))
         chosen = chosen[keep]
-        path = write_arrays(folder, {"same": same[chosen], "doc": doc[chosen], "start": start[chosen], "open": open_[keep].astype(np.uint8)})
-        return pd.DataFrame({"file": [int(group["bucket"].iat[0])], "path": [path], "n_open": [int(open_.sum())]})
+        path = write_arrays(folder, {"same": same[chosen], "doc": doc[chosen], "start": start[chosen], "open": open_[keep]})
+        return pd.DataFrame({"file": [int(group["bucket"].iat[0])], "path": [path],
+                             "n_sorted": [int((open_ == _SORTED).sum())], "n_hashed": [int((open_ == _HASHED).sum())]})
     return run
 
 
@@ -169,8 +180,8 @@ class Repeats:
     mark_files: dict[int, str] = field(default_factory=dict)
 
     def judge(self, s: Stretches, opened: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Which stretches repeat an earlier one, and which are the first of a class whose windows must be sorted."""
-        again, sort = np.zeros(len(s.doc), bool), np.zeros(len(s.doc), bool)
+        """Which stretches repeat an earlier one, and how the first one of each class is compared with others."""
+        again, compared = np.zeros(len(s.doc), bool), np.zeros(len(s.doc), np.uint8)
         files = (s.key % _U(self.classes)).astype(np.int64)
         order = np.argsort(files, kind="stable")
         for here in np.split(order, np.flatnonzero(np.diff(files[order])) + 1) if len(order) else ():
@@ -181,18 +192,46 @@ class Repeats:
                 known = table["same"][at] == s.same[here]
                 first = (table["doc"][at] == s.doc[here]) & (table["start"][at] == s.start[here])
                 again[here] = known & ~first
-                sort[here] = known & first & (table["open"][at] > 0)
-        return again, sort
+                compared[here] = np.where(known & first, table["open"][at], _ALONE)
+        return again, compared
+
+
+def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows as runs of neighbours: text id, first window and number of windows."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))) if len(doc) else np.zeros(0, np.int64)
+    return doc[first], start[first], np.diff(np.append(first, len(doc)))
+
 
+def _send(repeats, sorts: int, hashes: int):
+    """Emits what is to be compared.
 
-def _send(repeats, buckets: int):
-    """Emits the bytes of the stretches to be sorted, by key."""
+    The first ``sorts`` buckets get the bytes of stretches by key, the next ``hashes``
+    get windows by hash (in ``text``), each hash once for many texts.  The windows
+    that repeat one of the same task are settled; they go to the last ``hashes`` buckets.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened: dict = {}
+        kept, size = [], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            doc, start, value = (np.concatenate(c) for c in zip(*kept))
+            order, first = _firsts(value, doc, start)
+            settled = np.ones(len(order), bool)
+            settled[first] = False
+            chosen = order[first]
+            yield _packed(sorts + (value[chosen] % _U(hashes)).astype(np.int64), [doc[chosen], start[chosen], np.ones(len(chosen), np.int64), value[chosen]],
+                          ["doc", "start", "count", "text"])
+            doc, start, count = _runs(doc[order[settled]], start[order[settled]])
+            if len(doc):
+                yield _packed(sorts + hashes + doc % hashes, [doc, start, count, np.zeros(len(doc), "V0")], ["doc", "start", "count", "text"])
+
         for _, _, data, _, s in _parts(batches):
-            chosen = np.flatnonzero(repeats.value.judge(s, opened)[1])
+            compared = repeats.value.judge(s, opened)[1]
+            chosen = np.flatnonzero(compared == _SORTED)
             if len(chosen):
-                bucket = (s.key[chosen] >> _U(20)) % _U(buckets)
+                bucket = (s.key[chosen] >> _U(20)) % _U(sorts)
                 order = np.argsort(bucket, kind="stable")
                 chosen, bucket = chosen[order], bucket[order]
                 batch = _packed(bucket, [s.doc[chosen], s.start[chosen], s.count[chosen]], ["doc", "start", "count"])
@@ -200,6 +239,34 @@ def _send(repeats, buckets: int):
                 texts = [b"".join([data[a:b].tobytes() for a, b in zip(s.at[some], s.at[some] + s.count[some] + WINDOW - 1)])
                          for some in np.split(chosen, begin[1:])]
                 yield batch.append_column("text", pa.array(texts, pa.binary()))
+            chosen = np.flatnonzero(compared == _HASHED)
+            if len(chosen):
+                count = s.count[chosen]
+                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(s.at[chosen], count) + within
+                kept.append((np.repeat(s.doc[chosen], count), np.repeat(s.start[chosen], count) + within, span_hashes(data, at, at + WINDOW, EXACT_CODES)))
+                size += len(at)
+            if size > BUFFERED:
+                yield from flush()
+                kept, size = [], 0
+        if kept:
+            yield from flush()
+    return run
+
+
+def _compare(sorts: int, hashes: int):
+    """Runs of windows that repeat an earlier one, from a bucket of any kind."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        bucket = int(group["bucket"].iat[0])
+        if bucket < sorts:
+            return _sort(group)
+        doc, start, count = _unpacked(group, doc=np.int64, start=np.int64, count=np.int64)
+        if bucket < sorts + hashes:
+            (value,) = _unpacked(group, text=_U)
+            order, first = _firsts(value, doc, start)
+            again = np.delete(order, first)
+            doc, start, count = _runs(doc[again], start[again])
+        return pd.DataFrame({"doc": doc, "start": start, "count": count})
     return run
 
 
@@ -269,12 +336,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     classes = 1 + total * 2 // _SLOTS // STRETCHES_PER_FILE
     rows = (map_texts(docs, id_col, text_col, _gather(classes), "bucket bigint, doc binary, start binary, key binary, same binary, state binary")
-            .groupBy("bucket").applyInPandas(_settle(folder), "file bigint, path string, n_open bigint").collect())
+            .groupBy("bucket").applyInPandas(_settle(folder, STRETCHES_PER_KEY), "file bigint, path string, n_sorted bigint, n_hashed bigint").collect())
     repeats = Repeats(classes, {r.file: r.path for r in rows})
     shared = spark.sparkContext.broadcast(repeats)
-    buckets = 1 + sum(r.n_open for r in rows) // STRETCHES_PER_SORT
-    marks = checkpointed(map_texts(docs, id_col, text_col, _send(shared, buckets), "bucket bigint, doc binary, start binary, count binary, text binary")
-                         .groupBy("bucket").applyInPandas(_sort, "doc bigint, start bigint, count bigint"))
+    sorts = 1 + sum(r.n_sorted for r in rows) // STRETCHES_PER_SORT
+    hashes = 1 + sum(r.n_hashed for r in rows) * _SLOTS // 2 // WINDOWS_PER_BUCKET
+    marks = checkpointed(map_texts(docs, id_col, text_col, _send(shared, sorts, hashes), "bucket bigint, doc binary, start binary, count binary, text binary")
+                         .groupBy("bucket").applyInPandas(_compare(sorts, hashes), "doc bigint, start bigint, count bigint"))
     number = 1 + marks.count() // MARKS_PER_FILE
     files = (marks.withColumn("file", F.pmod("doc", F.lit(number))).groupBy("file")
              .applyInPandas(_write_marks(folder), "file bigint, path string").collect())
