@@ -48,6 +48,13 @@ def _always(secret: bytes) -> bool:
     return True
 
 
+#: Up to the END line, with single hyphens as in header lines; without an END line, header lines and then all up to a hyphen.
+_PRIVATE_KEY = re.compile(rb"""(?x)
+    -----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?: [^-]*+ (?:-(?!----)[^-]*+)*+ -----END\x20[A-Z\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+      | (?:\s*+[A-Za-z][A-Za-z-]*+:\x20[^\r\n]*+(?:\r?\n[\x20\t]+[^\r\n]*+)*+)*+ [^-]*+ (?:-----END\x20[A-Z\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----)? )""")
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of secret: its keywords (lower case), the pattern tried at a hit, the shortest ``group`` and the checksum."""
@@ -69,7 +76,7 @@ KINDS = (
     Kind("checked_token", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
          re.compile(rb"(?:gh[pousr]|npm)_[0-9A-Za-z]{36}(?![0-9A-Za-z])"), valid=_crc_tail),
     Kind("web_token", ("eyj",), re.compile(rb"eyJ[\w-]+\.[\w-]+\.[\w-]+"), valid=_token_header),
-    Kind("private_key", ("-----begin",), re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?")),
+    Kind("private_key", ("-----begin",), _PRIVATE_KEY),
 )
 
 BASE_KINDS = ("assign", "access", "hex")
