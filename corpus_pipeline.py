@@ -33,9 +33,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a passage of a benchmark item; the text alone decides, so that documents without an id can go too."""
+    keyed = docs.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256))
+    found = find_contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col="_digest").select("_digest").distinct()
+    return keyed.join(found, "_digest", "left_anti").select(*docs.columns)
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
