@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tresorium.llm import bpe, decontaminate, language_model, quality_model, quality_rules, secret_scan, sharding, simhash, substring_dedup, url_rules
+from tresorium.llm import bpe, decontaminate, language_model, main_text, phrases, quality_model, quality_rules, secret_scan, sharding, simhash, substring_dedup, url_rules
 from tresorium.sources.tables import read_table
 
 SHARDS = 40
@@ -110,3 +110,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.place(records, slot_map, "doc_id", "text_crc32", "size")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together most firmly, with their exact counts."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
