@@ -22,19 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tresorium.llm.text_blocks import LOWER, blocks, map_texts, span_hashes, word_spans
+from tresorium.llm.text_blocks import LOWER, blocks, map_texts, small_batches, span_hashes, word_spans
 from tresorium.session import checkpointed
 
 LONGEST = 4
 SAMPLE_SHARE = 1 / 16
 #: Seen so often in the sample, a phrase is taken for a frequent one.
 SAMPLE_COUNT = 2
-BITMAP_BITS = 1 << 27
+BITMAP_BITS = 1 << 26
 #: Spark's bitmap functions work on parts of this many bits.
 PART_BITS = 1 << 15
-#: Occurrences turned into phrases at once, and rows that a task gathers before it passes them on.
-CHUNK = 1 << 19
-GATHERED_ROWS = 1 << 20
+#: Bytes of text looked at together, occurrences turned into phrases at once, and rows that a task gathers before it passes them on.
+BLOCK = 1 << 18
+CHUNK = 1 << 15
+GATHERED_ROWS = 1 << 17
 
 #: Punctuation and line breaks to a line break, other white space to itself, A-Z to a-z.
 _PIECES = LOWER.copy()
@@ -77,7 +78,7 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
 def _count(proposed, missed, longest: int):
     """Counts phrases whose remainders are both in ``proposed``, or with ``missed`` all other phrases that hold one of these.
 
-    In the first case the empty phrase stands for all words of a language.
+    Without ``proposed`` all phrases count.  Without ``missed`` the empty phrase stands for all words of a language.
     """
     def count_block(languages: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.Table]:
         data, starts, ends, text, piece = _words(data, offsets)
@@ -102,7 +103,9 @@ def _count(proposed, missed, longest: int):
                 found = pa.table({"lang": pa.array(codes[text[here]]), "phrase": _slices(data, starts[here], ends[here + last])})
                 found = found.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
                 yield pa.table({"lang": languages.dictionary.take(found["lang"].combine_chunks()), "phrase": found["phrase"], "n": found["count_all"]})
-            if size < longest:
+            if not proposed:
+                known = np.ones(len(bordering), bool)
+            elif size < longest:
                 at = np.flatnonzero(bordering)
                 bits = _bits(data, starts[at], ends[at + last])
                 known = np.zeros(len(bordering), bool)
@@ -111,8 +114,10 @@ def _count(proposed, missed, longest: int):
                     around[at] |= _is_set(missed.value, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This pool gives memory back as soon as a table is done with.
+        pa.set_memory_pool(pa.system_memory_pool())
         kept, rows = [], 0
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK):
             for table in count_block(*block):
                 kept.append(table)
                 rows += table.num_rows
@@ -134,7 +139,7 @@ def _phrase_bits(known, longest: int):
             words = np.bincount(np.searchsorted(offsets, np.flatnonzero(data == 0x20), side="right") - 1, minlength=len(offsets) - 1) + 1
             at = np.flatnonzero((np.diff(offsets) > 0) & (words < longest))
             bits = _bits(data, offsets[:-1][at], offsets[1:][at])
-            yield pa.RecordBatch.from_arrays([pa.array(bits[~_is_set(known.value, bits)])], names=["bit"])
+            yield pa.RecordBatch.from_arrays([pa.array(bits[~_is_set(known.value, bits)] if known else bits)], names=["bit"])
     return run
 
 
@@ -154,18 +159,18 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> Dat
     The empty phrase counts all words of a language.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    none, every = share(np.zeros(BITMAP_BITS // 8, np.uint8)), share(np.full(BITMAP_BITS // 8, 255, np.uint8))
 
     def frequent(texts: DataFrame, count, enough: int) -> DataFrame:
         return map_texts(texts, "lang", "text", count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= enough)
 
-    sampled = frequent(docs.sample(SAMPLE_SHARE, seed=7), _count(every, None, longest - 1), SAMPLE_COUNT)
-    proposed = share(_bitmap(sampled, none, longest))
-    counted = checkpointed(frequent(docs, _count(proposed, None, longest), least))
-    missed = _bitmap(counted, proposed, longest)
-    if not missed.any():
-        return counted
-    return counted.unionByName(checkpointed(frequent(docs, _count(proposed, share(missed), longest), least)))
+    with small_batches(docs.sparkSession):
+        sampled = frequent(docs.sample(SAMPLE_SHARE, seed=7), _count(None, None, longest - 1), SAMPLE_COUNT)
+        proposed = share(_bitmap(sampled, None, longest))
+        counted = checkpointed(frequent(docs, _count(proposed, None, longest), least))
+        missed = _bitmap(counted, proposed, longest)
+        if not missed.any():
+            return counted
+        return counted.unionByName(checkpointed(frequent(docs, _count(proposed, share(missed), longest), least)))
 
 
 def _joined(first: str, size: str) -> str:

@@ -7,10 +7,11 @@ and carriage return.  Nothing here loops over bytes or words in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tresorium.session import ship_package
@@ -40,6 +41,18 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, function, schema: str
     return docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).mapInArrow(function, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Jobs that run inside hand texts over in batches of ``rows``, so that both sides need less memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """``(ids, bytes, offsets)`` for consecutive rows of up to ``limit`` bytes; a longer text stands alone."""
     for batch in batches:
