@@ -34,7 +34,7 @@ from tresorium.llm.text_blocks import blocks, map_texts, span_hashes, word_spans
 from tresorium.session import checkpointed, output_path
 
 WORDS_PER_FILE = 1 << 20
-TOKENS_PER_FILE = 3 << 20
+TOKENS_PER_FILE = 1 << 20
 BUFFERED_TOKENS = 1 << 21
 #: Texts are scored in larger blocks than they are read, so that each file answers many words at once.
 SCORED_BYTES = 1 << 22
@@ -43,16 +43,12 @@ END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
 NONE = np.int64(0xFFFFFFFF)
 _U = np.uint64
 
-#: One byte codes the common logarithms from -8 to 0; zero stands for no probability.
-_STEP = 8 / 254
 
-
-def _to_byte(p: np.ndarray) -> np.ndarray:
-    code = 255 + np.round(np.log10(np.maximum(p, 1e-300)) / _STEP)
-    return np.where(p > 0, np.clip(code, 1, 255), 0).astype(np.uint8)
-
-
-_FROM_BYTE = np.where(np.arange(256) > 0, 10 ** ((np.arange(256) - 255) * _STEP), 0)
+def _coded(p: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Probabilities in one byte each: equal steps of the logarithm from the smallest one to 1; zero stands for none."""
+    logs = np.log10(p, out=np.zeros(len(p)), where=p > 0)
+    step = max(-float(logs.min(initial=0)), 1e-3) / 254
+    return {name: np.where(p > 0, np.clip(255 + np.round(logs / step), 1, 255), 0).astype(np.uint8), f"{name}.step": np.array([step])}
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,8 +202,9 @@ def _children(ids: np.ndarray, first: np.ndarray, name: str) -> dict[str, np.nda
 
 def _write_trie(folder: str, model):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        own, opened = model.value, {}
-        pairs, thirds, counts = (np.frombuffer(b"".join(group[c]), t) for c, t in (("pairs", _U), ("thirds", np.uint32), ("counts", np.uint32)))
+        own, opened, file = model.value, {}, int(group["file"].iat[0])
+        # Columns leave the group as they are read, so that their bytes aren't held twice.
+        pairs, thirds, counts = (np.frombuffer(b"".join(group.pop(c)), t) for c, t in (("pairs", _U), ("thirds", np.uint32), ("counts", np.uint32)))
         order = np.lexsort((thirds, pairs))
         pairs, thirds, counts = pairs[order], thirds[order].astype(np.int64), counts[order].astype(np.int64)
         new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (thirds[1:] != thirds[:-1])))
@@ -227,11 +224,11 @@ def _write_trie(folder: str, model):
         totals = own.count_of(words, opened)
         pair_cut = _discount(pair_counts)
         masses = pair_cut * sizes / totals
-        path = write_arrays(folder, encode(words, "roots") | _children(second, root, "second") | _children(thirds, node, "third") | {
-            "second.frequency": _to_byte((pair_counts - pair_cut) / np.repeat(totals, sizes)), "second.free": _to_byte(free),
-            "third.frequency": _to_byte(frequency), "roots.free": _to_byte(masses)})
+        path = write_arrays(folder, encode(words, "roots") | _children(second, root, "second") | _children(thirds, node, "third")
+                            | _coded((pair_counts - pair_cut) / np.repeat(totals, sizes), "second.frequency") | _coded(free, "second.free")
+                            | _coded(frequency, "third.frequency") | _coded(masses, "roots.free"))
         shared = np.flatnonzero(totals > own.total // (4 * own.tries))
-        return pd.DataFrame({"file": int(group["file"].iat[0]), "path": path, "word": np.append(words[shared], -1), "mass": np.append(masses[shared], 0.0)})
+        return pd.DataFrame({"file": file, "path": path, "word": np.append(words[shared], -1), "mass": np.append(masses[shared], 0.0)})
     return run
 
 
@@ -258,7 +255,9 @@ class Trie:
         return out
 
     def read(self, name: str, node: np.ndarray, missing: float) -> np.ndarray:
-        return np.where(node >= 0, _FROM_BYTE[self.arrays[name][node]], missing)
+        code = self.arrays[name][node]
+        value = np.where(code > 0, 10 ** ((code - 255.0) * self.arrays[f"{name}.step"][0]), 0)
+        return np.where(node >= 0, value, missing)
 
 
 def _score(model):
