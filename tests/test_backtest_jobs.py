@@ -1,9 +1,11 @@
 """Backtests against reference SQL that rebuilds every past ledger."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from support import duck, rows_equal
 
 from tresorium.operators.ledger_history import timing_backtest
@@ -28,3 +30,29 @@ def test_an_invoice_is_open_until_its_payment_is_recorded(spark):
     got = [tuple(r)[1:] for r in timing_backtest(frame, PAYABLES).orderBy("month_start").collect()]
     assert got == [(dt.date(2023, month, 1), 1, 1, 2.0, 2.0, 5.0, 0.0, 0.0) for month in (2, 3)]
     assert timing_backtest(frame.limit(0), PAYABLES).collect() == []
+
+
+def test_strategies_match_invoices_replayed_alone(spark, sf001):
+    got = J.strategy_backtest(spark, sf001).persist()
+    rows_equal(got.where("scenario != 'ai_optimized'"), duck(sf001, Q.STRATEGY_BACKTEST_SQL), places=2, rel=1e-6)
+    sizes = got.groupBy("month").agg(F.count_distinct("payments", "total_usd").alias("different"), F.count("*").alias("n")).collect()
+    assert sizes and {r.n for r in sizes} == {5}
+    assert got.where("scenario = 'ai_optimized' and capital_cost_usd != 0").count() > 0
+
+
+def test_later_quotes_change_no_past_recommendation(spark, sf001, tmp_path):
+    cut = dt.date(2023, 3, 1)
+    for name in ("payables", "receivables", "fx_quotes"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        if name == "fx_quotes":
+            table = table.withColumn("rate", F.when(F.col("date") <= cut, F.col("rate")).otherwise(F.col("rate") * 3))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    delays = []
+    for folder in (sf001, str(tmp_path)):
+        ap = J.current_ap(spark, folder).where(F.col("due_date").between(dt.date(2023, 1, 1), dt.date(2023, 4, 30)))
+        found = J.past_recommendations(spark, folder, ap).join(ap, "invoice_id")
+        delays.append({r.invoice_id: (r.due_date, r.opt_delay) for r in found.collect()})
+    before, after = delays
+    early = {i for i, (due, _) in before.items() if due < dt.date(2023, 4, 1)}
+    assert early and all(before[i] == after[i] for i in early)
+    assert before != after

@@ -25,7 +25,10 @@ MIN_ROWS = 10
 KEY = ["g", "party", "currency"]
 
 
-def expand_groups(ledger: DataFrame, spec: LedgerSpec, extra: list[str]) -> DataFrame:
+GROUPINGS = (0, 1, 2, 3)
+
+
+def expand_groups(ledger: DataFrame, spec: LedgerSpec, extra: list[str], groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
     """Each invoice once per profile grouping, keyed ``(g, party, currency)``.
 
     ``g`` is 0 for (party, currency), 1 for the party over all currencies, 2
@@ -33,19 +36,15 @@ def expand_groups(ledger: DataFrame, spec: LedgerSpec, extra: list[str]) -> Data
     """
     p, c = F.col(spec.party), F.col("currency")
     allp, allc = F.lit(spec.all_parties), F.lit(ALL_CURRENCIES)
-    keys = F.array(
-        F.struct(F.lit(0).alias("g"), p.alias("party"), c.alias("currency")),
-        F.struct(F.lit(1).alias("g"), p.alias("party"), allc.alias("currency")),
-        F.struct(F.lit(2).alias("g"), allp.alias("party"), c.alias("currency")),
-        F.struct(F.lit(3).alias("g"), allp.alias("party"), allc.alias("currency")),
-    )
+    named = ((p, c), (p, allc), (allp, c), (allp, allc))
+    keys = F.array(*(F.struct(F.lit(g).alias("g"), named[g][0].alias("party"), named[g][1].alias("currency")) for g in groupings))
     return ledger.select(F.explode(keys).alias("k"), *extra).select("k.*", *extra)
 
 
-def profiles(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+def profiles(ledger: DataFrame, spec: LedgerSpec, groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
     """Lag profile per grouping; under ``MIN_ROWS`` invoices only the count and an error."""
     lag = F.col(spec.lag)
-    rows = expand_groups(ledger, spec, [spec.lag])
+    rows = expand_groups(ledger, spec, [spec.lag], groupings)
     agg = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("total_payments"),
         F.avg(lag).alias("avg"),

@@ -362,6 +362,11 @@ def usd_equivalent(ledger: DataFrame, quotes: DataFrame, clean: DataFrame, date_
         usd.alias("usd_amount"),
     )
 
+def usd_factors(days: DataFrame, quotes: DataFrame, clean: DataFrame) -> DataFrame:
+    """``(currency, date)`` rows with ``factor``, what one unit was worth in US dollars; null without a rate."""
+    looked = rate_asof(days.join(usd_pair_map(quotes), "currency", "left").withColumnRenamed("fx_pair", "currency_pair"), clean, "date")
+    factor = F.when(F.col("currency") == "USD", F.lit(1.0)).when(F.col("inverse"), F.try_divide(F.lit(1.0), F.col("rate"))).otherwise(F.col("rate"))
+    return looked.select("currency", "date", factor.alias("factor"))
 
 
 def drift_curve(calendar: DataFrame, as_of: dt.date, steps: int = 30, mean_error: float = 0.02) -> DataFrame:

@@ -59,20 +59,23 @@ def options(requests: DataFrame) -> DataFrame:
         .withColumn("position", F.col("position").cast("int"))
 
 
-def fx_leg(opts: DataFrame, pair_map: DataFrame, curve: DataFrame, as_of: dt.date) -> DataFrame:
+def fx_leg(opts: DataFrame, pair_map: DataFrame, curve: DataFrame, as_of: dt.date | str) -> DataFrame:
     """FX score per option from the forecast curve.
 
     ``pair_map`` is ``(currency, fx_pair)``; options join it on the
     normalised currency ``c``.  ``curve`` rows are per pair and step.
+    ``as_of`` is one date for all, or the name of a column that gives the
+    date of each option and of each curve.
     """
-    d = F.datediff("option_date", F.lit(as_of))
+    dated = [as_of] if isinstance(as_of, str) else []
+    d = F.datediff("option_date", F.col(as_of) if dated else F.lit(as_of))
     h = F.least(F.when(d < 0, F.lit(1)).otherwise(d), F.lit(30))
     pm = pair_map.select(F.col("currency").alias("_pc"), "fx_pair")
-    cv = curve.select(F.col("currency_pair").alias("fx_pair"), F.col("step").alias("horizon"),
+    cv = curve.select(F.col("currency_pair").alias("fx_pair"), F.col("step").alias("horizon"), *dated,
                       "current_rate", "predicted_rate", "mean_error", "volatility")
     j = (opts.join(pm, F.col("c") == F.col("_pc"), "left").drop("_pc")
          .withColumn("horizon", h.cast("int"))
-         .join(cv, ["fx_pair", "horizon"], "left"))
+         .join(cv, ["fx_pair", "horizon", *dated], "left"))
     no_pair = F.col("fx_pair").isNull()
     failed = (F.col("horizon") == 0) | F.col("predicted_rate").isNull() | F.col("current_rate").isNull()
     change = F.lit(100.0) * (F.col("predicted_rate") - F.col("current_rate")) / F.col("current_rate")
@@ -136,7 +139,7 @@ def capital_leg(opts: DataFrame, w: Weights = Weights()) -> DataFrame:
 
 
 def score_options(opts: DataFrame, pair_map: DataFrame, curve: DataFrame, receipts: DataFrame,
-                  vendor_profiles: DataFrame, as_of: dt.date, w: Weights = Weights()) -> DataFrame:
+                  vendor_profiles: DataFrame, as_of: dt.date | str, w: Weights = Weights()) -> DataFrame:
     """All four legs, the composite and the rank of every option within its request."""
     s = capital_leg(behavior_leg(netting_leg(fx_leg(opts, pair_map, curve, as_of), receipts), vendor_profiles), w)
     comp = (w.fx * F.col("fx_score") + w.netting * F.col("netting_score") + w.behavior * F.col("behavior_score")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tresorium.functions.columns import codes, monday
+from tresorium.session import checkpointed
 
 KNOWN = ["current", "optimized", "delay_all", "pay_early", "custom"]
 INVOICE_SOURCES = ["current", "optimized"]
@@ -33,6 +34,18 @@ INVOICE_SOURCES = ["current", "optimized"]
 STRATEGY_CONFIDENCE = {"optimized": 1.0, "current": 0.8, "delay_all": 0.6, "pay_early": 0.6, "custom": 0.5}
 
 
+#: Ready-made strategies: name, description, payment strategy, hedged share, horizon in days, risk tolerance.
+PRESETS = (
+    ("current_behavior", "Pay as late or early as before", "current", 0.5, 90, 0.5),
+    ("ai_optimized", "Pay on the recommended dates", "optimized", 0.3, 90, 0.6),
+    ("conservative_delay", "Delay everything a little, mostly hedged", "delay_all", 0.8, 90, 0.3),
+    ("aggressive_delay", "Delay everything a lot, hardly hedged", "delay_all", 0.2, 90, 0.8),
+    ("early_payment", "Pay everything early", "pay_early", 0.6, 90, 0.2),
+)
+SCENARIO_SCHEMA = ("name string, description string, payment_strategy string, fx_hedging_level double, "
+                   "time_horizon_days int, risk_tolerance double")
+
+
 @dataclass(frozen=True)
 class Rates:
     annual_capital_rate: float = 0.05
@@ -249,3 +262,33 @@ def optimized_from_best(best_rows: DataFrame) -> DataFrame:
     return best_rows.select("invoice_id", "delay", F.col("composite").alias("confidence"),
                             F.col("change_pct").alias("fx_change_pct"))
 
+
+
+def replay(invoices: DataFrame, scenarios: DataFrame, factors, rates: Rates = Rates()) -> DataFrame:
+    """What each scenario would have saved or cost per month of due dates, at the exchange rates that held.
+
+    ``invoices`` has ``currency``, ``amount``, ``due_date``, ``lag`` and ``opt_delay`` (days
+    after the due date as paid and as recommended).  ``factors`` is called with
+    ``(currency, date)`` rows and adds what one unit was worth in US dollars.  Savings and
+    costs are over invoices whose delay and both values are known; empty sums are 0.
+    """
+    # Invoices that no scenario can tell apart are added up first; their number is bounded by days and delays.
+    flows = checkpointed(invoices.groupBy("currency", "due_date", "lag", "opt_delay").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("double").alias("amount")))
+    s = F.col("payment_strategy")
+    delay = F.when(s == "current", F.col("lag")).when(s == "optimized", F.col("opt_delay")).otherwise(constant_delay(s, F.col("risk_tolerance"))).cast("int")
+    # The scenario table is a short list of strategies.
+    moved = flows.crossJoin(F.broadcast(known(scenarios))).select(
+        F.col("name").alias("scenario"), F.col("fx_hedging_level").alias("hedge"), "currency", "due_date", "n", "amount", delay.alias("delay"),
+        F.date_add("due_date", delay).alias("new_date"))
+    days = moved.select("currency", F.explode(F.array("due_date", "new_date")).alias("date")).where("date is not null").distinct()
+    worth = checkpointed(factors(days))
+    valued = (moved.join(worth.select("currency", F.col("date").alias("due_date"), F.col("factor").alias("due_factor")), ["currency", "due_date"], "left")
+              .join(worth.select("currency", F.col("date").alias("new_date"), F.col("factor").alias("new_factor")), ["currency", "new_date"], "left"))
+    due, new = F.col("amount") * F.col("due_factor"), F.col("amount") * F.col("new_factor")
+    both = due.isNotNull() & new.isNotNull()
+    none = F.lit(0.0)
+    return valued.groupBy("scenario", F.trunc("due_date", "month").alias("month")).agg(
+        F.sum("n").alias("payments"), F.coalesce(F.sum(due), none).alias("total_usd"),
+        F.coalesce(F.sum((1 - F.col("hedge")) * (due - new)), none).alias("fx_saving_usd"),
+        F.coalesce(F.sum(F.when(both & (F.col("delay") > 0), due * rates.annual_capital_rate / 365 * F.col("delay"))), none).alias("capital_cost_usd"))

@@ -3,13 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tresorium.operators import fx_series as X
+from tresorium.operators import scenarios as S
 from tresorium.operators.ledger_history import timing_backtest
-from tresorium.plans.inputs import raw
-from tresorium.sources.ledgers import PAYABLES, RECEIVABLES
+from tresorium.plans.forecast_jobs import curves_at
+from tresorium.plans.fx_jobs import calendar
+from tresorium.plans.inputs import current_ap, fx, raw
+from tresorium.plans.recommend_jobs import scored_options
+from tresorium.plans.scenario_jobs import invoice_requests
+from tresorium.session import checkpointed, output_path
+from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, write_table
 
 
 def timing_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment and collection forecasts of every past month start against the dates on which money moved."""
     return timing_backtest(raw(spark, data_dir, "payables"), PAYABLES).unionByName(
         timing_backtest(raw(spark, data_dir, "receivables"), RECEIVABLES))
+
+
+def preset_scenarios(spark: SparkSession) -> DataFrame:
+    """The ready-made payment strategies, written as a table like ``scenarios``."""
+    return write_table(spark.createDataFrame(list(S.PRESETS), S.SCENARIO_SCHEMA), output_path(spark, "preset_scenarios"))
+
+
+def past_recommendations(spark: SparkSession, data_dir: str, ap: DataFrame) -> DataFrame:
+    """The delay that would have been recommended for every payable on the first day of the month it was due in.
+
+    All months are scored in one job.  The exchange-rate forecasts of a month are fitted to
+    quotes up to its first day.
+    """
+    requests = invoice_requests(ap).withColumn("as_of", F.trunc("due_date", "month"))
+    pairs = X.usd_pair_map(raw(spark, data_dir, "fx_quotes")).select(F.col("fx_pair").alias("currency_pair"))
+    months = requests.select("as_of").distinct()
+    # A handful of pairs for each month of the ledger.
+    curve = curves_at(months.crossJoin(F.broadcast(pairs)), calendar(spark, data_dir))
+    scored = scored_options(spark, data_dir, requests, curve, "as_of", ap)
+    return scored.where("rank = 1").select("invoice_id", F.col("delay").alias("opt_delay"))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ready-made payment strategy would have saved or cost, month by month, at the rates that really held."""
+    ap = checkpointed(current_ap(spark, data_dir).select("invoice_id", "vendor", "currency", "amount", "due_date", "payment_lag_days"))
+    invoices = ap.withColumnRenamed("payment_lag_days", "lag").join(past_recommendations(spark, data_dir, ap), "invoice_id", "left")
+    quotes, clean = raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir)
+    return S.replay(invoices, preset_scenarios(spark), lambda days: X.usd_factors(days, quotes, clean))

@@ -1,4 +1,8 @@
-"""Reference SQL of the backtests: every past ledger is rebuilt from the extract."""
+"""Reference SQL of the backtests: every past ledger is rebuilt from the extract, every invoice replayed alone."""
+
+from __future__ import annotations
+
+from tresorium.plans.ledger_sql import CLEAN_FX, CURRENT_AP
 
 _TIMING = """
 {l}_rows AS (SELECT invoice_id, {party} AS party, upper(trim(currency)) AS currency, {planned} AS planned, actual_payment_date AS paid, recorded_at FROM {l}),
@@ -27,3 +31,22 @@ _TIMING = """
 TIMING_FORECAST_BACKTEST_SQL = f"""WITH {_TIMING.format(l='payables', party='vendor', planned='due_date')},
 {_TIMING.format(l='receivables', party='customer', planned='expected_payment_date')}
 SELECT * FROM payables_out UNION ALL SELECT * FROM receivables_out"""
+
+#: Without the optimized strategy, whose delays come from fitted models.
+STRATEGY_BACKTEST_SQL = f"""WITH {CURRENT_AP}, {CLEAN_FX},
+preset(scenario, hedge, delay) AS (VALUES ('current_behavior', 0.5, NULL), ('conservative_delay', 0.8, 9), ('aggressive_delay', 0.2, 24), ('early_payment', 0.6, -8)),
+moved AS (SELECT scenario, CAST(hedge AS DOUBLE) AS hedge, currency, CAST(amount AS DOUBLE) AS amount, due_date,
+                 CASE WHEN scenario = 'current_behavior' THEN actual_payment_date - due_date ELSE delay END AS delay FROM current_ap, preset),
+pairs AS (SELECT DISTINCT currency_pair FROM fx_quotes),
+paired AS (SELECT m.*, due_date + CAST(delay AS INTEGER) AS new_date, coalesce(p.currency_pair, q.currency_pair) AS pair, p.currency_pair IS NOT NULL AS inverse
+           FROM moved m LEFT JOIN pairs p ON p.currency_pair = 'USD/' || currency LEFT JOIN pairs q ON q.currency_pair = currency || '/USD'),
+rates AS (SELECT currency_pair AS pair, date, rate FROM clean_fx WHERE rate IS NOT NULL),
+at_due AS (SELECT p.*, r.rate AS due_rate FROM paired p ASOF LEFT JOIN rates r ON r.pair = p.pair AND r.date <= p.due_date),
+at_new AS (SELECT p.*, r.rate AS new_rate FROM at_due p ASOF LEFT JOIN rates r ON r.pair = p.pair AND r.date <= p.new_date),
+usd AS (SELECT *, CASE WHEN currency = 'USD' THEN amount WHEN inverse THEN amount / due_rate ELSE amount * due_rate END AS due_usd,
+               CASE WHEN new_date IS NULL THEN NULL WHEN currency = 'USD' THEN amount WHEN inverse THEN amount / new_rate ELSE amount * new_rate END AS new_usd
+        FROM at_new)
+SELECT scenario, CAST(date_trunc('month', due_date) AS DATE) AS month, count(*) AS payments, coalesce(sum(due_usd), 0) AS total_usd,
+       coalesce(sum((1 - hedge) * (due_usd - new_usd)), 0) AS fx_saving_usd,
+       coalesce(sum(due_usd * 0.05 / 365 * delay) FILTER (delay > 0 AND new_usd IS NOT NULL), 0) AS capital_cost_usd
+FROM usd GROUP BY ALL"""

@@ -23,7 +23,7 @@ from tresorium.sources.ledgers import PAYABLES
 
 def vendor_profiles(ap: DataFrame) -> DataFrame:
     """Usable all-currency vendor profiles as ``(vendor, m, s, q)``."""
-    prof = B.usable(B.profiles(ap, PAYABLES)).filter(F.col("g") == 1)
+    prof = B.usable(B.profiles(ap, PAYABLES, groupings=(1,)))
     return prof.select(F.col("party").alias("vendor"), F.col("avg_lag_days").alias("m"),
                        F.col("std_lag_days").alias("s"), F.col("predictability").alias("q"))
 
@@ -35,9 +35,9 @@ def request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_options(spark: SparkSession, data_dir: str, requests: DataFrame, curve: DataFrame | None = None,
-                   as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Every option of ``requests`` with its four legs, composite and rank."""
-    ap, ar = current_ap(spark, data_dir), current_ar(spark, data_dir)
+                   as_of: dt.date | str = REPORT_DATE, ap: DataFrame | None = None) -> DataFrame:
+    """Every option of ``requests`` with its four legs, composite and rank; ``ap`` is the payables ledger if it was read already."""
+    ap, ar = current_ap(spark, data_dir) if ap is None else ap, current_ar(spark, data_dir)
     if curve is None:
         curve = X.drift_curve(calendar(spark, data_dir), as_of)
     pair_map = X.usd_pair_map(raw(spark, data_dir, "fx_quotes"))
