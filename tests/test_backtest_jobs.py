@@ -49,7 +49,7 @@ def test_later_quotes_change_no_past_recommendation(spark, sf001, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     delays = []
     for folder in (sf001, str(tmp_path)):
-        ap = J.current_ap(spark, folder).where(F.col("due_date").between(dt.date(2023, 1, 1), dt.date(2023, 4, 30)))
+        ap = J.written_ap(spark, folder).where(F.col("due_date").between(dt.date(2023, 1, 1), dt.date(2023, 4, 30)))
         found = J.past_recommendations(spark, folder, ap).join(ap, "invoice_id")
         delays.append({r.invoice_id: (r.due_date, r.opt_delay) for r in found.collect()})
     before, after = delays

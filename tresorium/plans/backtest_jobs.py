@@ -10,10 +10,10 @@ from tresorium.operators import scenarios as S
 from tresorium.operators.ledger_history import timing_backtest
 from tresorium.plans.forecast_jobs import curves_at
 from tresorium.plans.fx_jobs import calendar
-from tresorium.plans.inputs import current_ap, fx, raw
+from tresorium.plans.inputs import fx, raw, written_ap
 from tresorium.plans.recommend_jobs import scored_options
 from tresorium.plans.scenario_jobs import invoice_requests
-from tresorium.session import checkpointed, output_path
+from tresorium.session import output_path
 from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, write_table
 
 
@@ -45,7 +45,7 @@ def past_recommendations(spark: SparkSession, data_dir: str, ap: DataFrame) -> D
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ready-made payment strategy would have saved or cost, month by month, at the rates that really held."""
-    ap = checkpointed(current_ap(spark, data_dir).select("invoice_id", "vendor", "currency", "amount", "due_date", "payment_lag_days"))
+    ap = written_ap(spark, data_dir)
     invoices = ap.withColumnRenamed("payment_lag_days", "lag").join(past_recommendations(spark, data_dir, ap), "invoice_id", "left")
     quotes, clean = raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir)
     return S.replay(invoices, preset_scenarios(spark), lambda days: X.usd_factors(days, quotes, clean))

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tresorium.session import checkpointed
 from tresorium.sources.ledgers import clean_fx, current_payables, current_receivables
 from tresorium.sources.tables import read_table
 
@@ -25,6 +26,12 @@ def current_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_payables(read_table(spark, data_dir, "payables"))
 
 
+def written_ap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current payables, written once for jobs that read them several times; only what scoring and reports use."""
+    return checkpointed(current_ap(spark, data_dir).select(
+        "invoice_id", "vendor", "currency", "amount", "due_date", "actual_payment_date", "payment_lag_days"))
+
+
 def current_ar(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_receivables(read_table(spark, data_dir, "receivables"))
 

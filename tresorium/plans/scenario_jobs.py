@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tresorium.operators import behavior as B
 from tresorium.operators import scenarios as S
-from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw
+from tresorium.plans.inputs import REPORT_DATE, current_ar, raw, written_ap
 from tresorium.plans.recommend_jobs import scored_options
 from tresorium.session import checkpointed, output_path
 from tresorium.sources.sinks import write_csv
@@ -17,9 +17,8 @@ from tresorium.sources.sinks import write_csv
 HORIZON = 90
 
 
-def horizon_payables(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
-                     days: int = HORIZON) -> DataFrame:
-    return B.in_horizon(current_ap(spark, data_dir), "due_date", as_of, days)
+def horizon_payables(ap: DataFrame, as_of: dt.date = REPORT_DATE, days: int = HORIZON) -> DataFrame:
+    return B.in_horizon(ap, "due_date", as_of, days)
 
 
 def invoice_requests(ap_horizon: DataFrame) -> DataFrame:
@@ -29,19 +28,19 @@ def invoice_requests(ap_horizon: DataFrame) -> DataFrame:
         "due_date", F.lit(None).cast("array<date>").alias("payment_options"))
 
 
-def optimized_rows(spark: SparkSession, data_dir: str, curve: DataFrame | None = None) -> DataFrame:
-    ap_h = horizon_payables(spark, data_dir)
-    scored = scored_options(spark, data_dir, invoice_requests(ap_h), curve)
+def optimized_rows(spark: SparkSession, data_dir: str, ap: DataFrame, curve: DataFrame | None = None) -> DataFrame:
+    scored = scored_options(spark, data_dir, invoice_requests(horizon_payables(ap)), curve, ap=ap)
     return S.optimized_from_best(scored.filter(F.col("rank") == 1))
 
 
 def optimized_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return optimized_rows(spark, data_dir)
+    return optimized_rows(spark, data_dir, written_ap(spark, data_dir))
 
 
 def _inputs(spark, data_dir, curve=None):
     # Every scenario metric aggregates these invoices; they are scored once.
-    inv = checkpointed(S.horizon_invoices(horizon_payables(spark, data_dir), optimized_rows(spark, data_dir, curve)))
+    ap = written_ap(spark, data_dir)
+    inv = checkpointed(S.horizon_invoices(horizon_payables(ap), optimized_rows(spark, data_dir, ap, curve)))
     return inv, raw(spark, data_dir, "scenarios"), current_ar(spark, data_dir)
 
 
