@@ -4,8 +4,10 @@ import datetime as dt
 import decimal
 import itertools
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tresorium.functions import timeseries as ts
@@ -49,6 +51,35 @@ def test_holt_winters_follows_a_seasonal_trend():
     assert np.max(np.abs(fc - truth)) < 2e-3
 
 
+def _search_weights(r):
+    """Holt-Winters weights from a dense grid, narrowed step by step around its dozen best points."""
+    def cube(width, n):
+        axis = np.linspace(-width, width, n)
+        return np.stack(np.meshgrid(axis, axis, axis, indexing="ij"), -1).reshape(-1, 3)
+
+    def errors(points):
+        fc, *_ = ts._hw_run(r, *points.reshape(-1, 3).T)
+        return np.nan_to_num(((fc[7:] - r[7:, None]) ** 2).sum(axis=0), nan=np.inf).reshape(points.shape[:-1])
+
+    points = cube(0.5, 17) + 0.5
+    best, width = points[np.argsort(errors(points))[:12]], 1 / 16
+    for _ in range(14):
+        points = np.clip(best[:, None] + cube(width, 5), 0, 1)
+        found = errors(points)
+        best, width = points[np.arange(12), found.argmin(axis=1)], width * 0.55
+    return tuple(best[found.min(axis=1).argmin()])
+
+
+def test_holt_winters_errors_equal_a_dense_search(sf001):
+    quotes = pd.read_parquet(os.path.join(sf001, "fx_quotes.parquet")).groupby(["currency_pair", "date"])["rate"].max()
+    for pair in ("USD/EUR", "USD/JPY", "USD/CHF", "AUD/USD", "USD/MXN"):
+        daily = quotes[pair]
+        daily.index = pd.to_datetime(daily.index)
+        r = daily.asfreq("D").ffill().dropna().to_numpy()[:500]
+        expected, _ = ts.walk_forward_error(r, ts.holt_winters_one_step(r, _search_weights(r)))
+        assert ts.walk_forward_error(r, ts.fit_holt_winters(r)[1])[0] == pytest.approx(expected, rel=1e-3)
+
+
 def test_adf_separates_stationary_from_random_walk():
     rng = np.random.default_rng(11)
     walk = np.cumsum(rng.normal(size=800))
