@@ -9,6 +9,7 @@ from support import duck, rows_equal
 
 from tresorium.plans import ingest_jobs as J
 from tresorium.plans import ingest_sql as Q
+from tresorium.sources import upsert
 from tresorium.sources.ledgers import PAYABLES, clean_fx
 from tresorium.sources.upsert import merge_ledger, read_latest
 
@@ -42,6 +43,41 @@ def test_batches_in_any_order_and_reruns_converge(spark, sf001):
     assert _rows(got) == _rows(whole)
 
 
+def _files(root):
+    return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
+            for folder, _, files in os.walk(os.path.join(root, "rows")) for f in files if f.endswith(".parquet")}
+
+
+def test_small_batches_rewrite_only_their_buckets(spark, sf001):
+    """One invoice gets a newer version; only the bucket that holds it is written again."""
+    raw = spark.read.parquet(f"{sf001}/payables.parquet")
+    root = tempfile.mkdtemp(prefix="upsert-")
+    table = merge_ledger(spark, root, raw, PAYABLES)
+    before, places = _files(root), set(table.inputFiles())
+    one = table.orderBy("invoice_id").limit(1).withColumn("recorded_at", F.expr("recorded_at + interval 1 day")).withColumn("vendor", F.lit("renamed"))
+    after = merge_ledger(spark, root, one, PAYABLES)
+    files = _files(root)
+    assert {f: files[f] for f in before} == before and len(files) == len(before) + 1
+    assert len(set(after.inputFiles()) - places) == 1 and len(places - set(after.inputFiles())) == 1
+    assert after.where("vendor = 'renamed'").count() == 1 and after.count() == table.count()
+    merge_ledger(spark, root, one, PAYABLES)
+    merge_ledger(spark, root, raw, PAYABLES)
+    assert _files(root) == files
+
+
+def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, sf001, monkeypatch):
+    raw = spark.read.parquet(f"{sf001}/payables.parquet")
+    root = tempfile.mkdtemp(prefix="upsert-")
+    half = merge_ledger(spark, root, raw.where("hash(invoice_id) % 2 = 0"), PAYABLES, buckets=3)
+    expected = _rows(half)
+    monkeypatch.setattr(upsert, "commit_version", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        merge_ledger(spark, root, raw, PAYABLES)
+    assert _rows(upsert.read_ledger(spark, root, half.schema)) == expected
+    monkeypatch.undo()
+    assert _rows(merge_ledger(spark, root, raw, PAYABLES)) == _rows(merge_ledger(spark, tempfile.mkdtemp(prefix="upsert-"), raw, PAYABLES))
+
+
 def test_older_version_never_replaces_newer(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/payables.parquet")
     root = tempfile.mkdtemp(prefix="upsert-")

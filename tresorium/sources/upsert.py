@@ -1,23 +1,26 @@
 """Idempotent merges into versioned ledger and rate tables.
 
-A table is a folder of numbered snapshot versions, ``v00000001`` and up, each
-a complete Parquet dataset.  A merge reads the latest committed version,
-combines it with a batch by the table's rule, writes the result as the next
-version and commits it by writing a marker file last.  Readers only ever see
-committed versions, so a merge that dies part-way leaves the table as it
-was, and rerunning it gives the same result.
+A versioned table is a folder of numbered snapshots, ``v00000001`` and up, each a
+complete Parquet dataset.  A snapshot is committed by writing a marker file last.
+Readers only ever see committed snapshots, so a merge that dies part-way leaves the
+table as it was, and rerunning it gives the same result.
+
+Ledger tables are dealt to buckets by a hash of ``invoice_id``.  What is versioned is
+only the short list that says where the rows of each bucket lie.  A merge finds the
+buckets in which the batch brings something newer, rewrites these alone into a new
+folder, and commits a list that points to them and, for all other buckets, to the
+folders written earlier.  Replaced folders stay for readers that still use them.
 
 Ledger rule: per ``invoice_id`` the row with the greatest ``recorded_at``
 wins; on equal ``recorded_at`` the stored row stays.  The rule is
 commutative and idempotent, so any split of the input into batches, in any
 order, with any batch repeated, converges to the same table.
-
-Each merge rewrites the table once: the cost of plain Parquet without a
-transaction log.  The merge itself is one shuffle on ``invoice_id``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,24 +86,63 @@ def normalise_batch(batch: DataFrame, spec: LedgerSpec) -> DataFrame:
                           for c in spec.base_columns])
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Latest version per invoice over stored and incoming rows; stored rows win ties."""
-    both = stored.select(*spec.base_columns, F.lit(1).alias("_stored")).unionByName(
-        batch.select(*spec.base_columns, F.lit(0).alias("_stored")))
+def newest_rows(both: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Latest version per invoice over stored (``_stored`` = 1) and incoming rows; stored rows win ties."""
     w = Window.partitionBy("invoice_id").orderBy(F.col("recorded_at").desc(), F.col("_stored").desc())
     return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*spec.base_columns)
 
 
-def ledger_schema(batch_schema: T.StructType, spec: LedgerSpec) -> T.StructType:
-    fields = {f.name: f for f in batch_schema.fields}
-    return T.StructType([T.StructField(c, fields[c].dataType) for c in spec.base_columns])
+#: Buckets of a new ledger table.  More of them let small batches rewrite less, and cost more files.
+BUCKETS = 32
+BUCKET_LIST_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
 
 
-def merge_ledger(spark: SparkSession, root: str, batch: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Merges a batch of extract rows into the ledger table at ``root``; returns the new version."""
+def _bucket_list(spark: SparkSession, root: str) -> list:
+    """Where the rows of each bucket lie; at most one entry for each bucket."""
+    return read_latest(spark, f"{root}/buckets", BUCKET_LIST_SCHEMA).collect()
+
+
+def _read_buckets(spark: SparkSession, places: list, schema: T.StructType) -> DataFrame:
+    if not places:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(place.path for place in places))
+
+
+def read_ledger(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The ledger table at ``root`` as last committed, or an empty table with ``schema``."""
+    return _read_buckets(spark, _bucket_list(spark, root), schema)
+
+
+def merge_ledger(spark: SparkSession, root: str, batch: DataFrame, spec: LedgerSpec, buckets: int = BUCKETS) -> DataFrame:
+    """Merges a batch of extract rows into the ledger table at ``root``; returns the table afterwards.
+
+    ``buckets`` counts for a new table only.  A batch that brings nothing newer writes nothing.
+    """
     rows = normalise_batch(batch, spec)
-    stored = read_latest(spark, root, rows.schema)
-    return commit_version(merge_rows(stored, rows, spec), root)
+    places = _bucket_list(spark, root)
+    buckets = places[0].buckets if places else buckets
+    # The shuffle deals rows by the same hash, so that each of its partitions holds rows of one bucket.
+    bucket = F.pmod(F.hash("invoice_id"), F.lit(buckets))
+    incoming = rows.groupBy("invoice_id").agg(F.max("recorded_at").alias("recorded_at"))
+    stored = _read_buckets(spark, places, rows.schema).select("invoice_id", F.col("recorded_at").alias("known"))
+    newer = incoming.join(stored, "invoice_id", "left").where("known is null or recorded_at > known")
+    changed = {row.bucket for row in newer.select(bucket.alias("bucket")).distinct().collect()}
+    if not changed:
+        return _read_buckets(spark, places, rows.schema)
+
+    old = _read_buckets(spark, [place for place in places if place.bucket in changed], rows.schema)
+    both = old.withColumn("_stored", F.lit(1)).unionByName(rows.where(bucket.isin(*changed)).withColumn("_stored", F.lit(0)))
+    tasks = buckets * max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets))
+    folder = f"{root}/rows/{uuid.uuid4().hex}"
+    newest_rows(both.repartition(tasks, "invoice_id"), spec).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(folder)
+    kept = [tuple(place) for place in places if place.bucket not in changed]
+    listed = kept + [(k, buckets, f"{folder}/bucket={k}") for k in sorted(changed)]
+    commit_version(spark.createDataFrame(listed, BUCKET_LIST_SCHEMA).coalesce(1), f"{root}/buckets")
+    return read_ledger(spark, root, rows.schema)
 
 
 RAW_QUOTES_SCHEMA = T.StructType([

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, LedgerSpec
 from tresorium.sources.tables import FX_QUOTES_SCHEMA, PAYABLES_SCHEMA, RECEIVABLES_SCHEMA
-from tresorium.sources.upsert import merge_ledger, merge_quotes, read_latest
+from tresorium.sources.upsert import merge_ledger, merge_quotes, read_latest, read_ledger
 
 RATES_SCHEMA = T.StructType([
     T.StructField("currency_pair", T.StringType()),
@@ -53,7 +53,7 @@ def ingest_ledger(spark: SparkSession, source: str, table_root: str, checkpoint:
         merge_ledger(batch.sparkSession, table_root, batch, spec)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    return read_latest(spark, table_root, T.StructType([schema[c] for c in spec.base_columns]))
+    return read_ledger(spark, table_root, T.StructType([schema[c] for c in spec.base_columns]))
 
 
 def ingest_payables(spark: SparkSession, source: str, table_root: str, checkpoint: str,
