@@ -45,10 +45,10 @@ def _ledger(spark, lags, unpaid=1):
 def test_profile_hand_case(spark):
     from pyspark.sql import functions as F
 
-    from tresorium.operators.behavior import profile_output, profiles
+    from tresorium.operators.behavior import lag_sums, profile_output, profiles
     from tresorium.sources.ledgers import PAYABLES
     ap = _ledger(spark, [-2] * 4 + [2] + [6] * 4)
-    r = profile_output(profiles(ap, PAYABLES), PAYABLES).filter(
+    r = profile_output(profiles(lag_sums(ap, PAYABLES), PAYABLES), PAYABLES).filter(
         (F.col("vendor") == "Vendor A") & (F.col("currency") == "EUR")).collect()[0]
     assert r.total_payments == 10 and r.error is None
     assert r.avg_lag_days == pytest.approx(2) and r.std_lag_days == pytest.approx(4)
@@ -57,10 +57,10 @@ def test_profile_hand_case(spark):
 
 
 def test_profile_needs_ten_rows(spark):
-    from tresorium.operators.behavior import profile_output, profiles
+    from tresorium.operators.behavior import lag_sums, profile_output, profiles
     from tresorium.sources.ledgers import PAYABLES
     ap = _ledger(spark, [-2] * 4 + [2] + [6] * 4, unpaid=0)
-    rows = profile_output(profiles(ap, PAYABLES), PAYABLES).collect()
+    rows = profile_output(profiles(lag_sums(ap, PAYABLES), PAYABLES), PAYABLES).collect()
     assert all(r.error == "insufficient_data" and r.avg_lag_days is None for r in rows)
     assert {r.total_payments for r in rows} == {9}
 

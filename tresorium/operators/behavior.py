@@ -7,13 +7,17 @@ groupings are produced by one expansion of each invoice into four keys (the
 same plan ``cube`` builds), followed by a single partially-combined
 aggregation, so a party holding a large share of the ledger only adds rows to
 map-side partial sums, never to one task's input.
+
+Everything here works on sums of lags that can be added up in any order
+(:func:`lag_sums`).  Jobs that need several of these results write the sums per
+party, currency and payment day once (:func:`payment_days`) and read the ledger no more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tresorium.functions.columns import add_fractional_days, codes, days_between_floor, monday, money_sum
@@ -28,8 +32,8 @@ KEY = ["g", "party", "currency"]
 GROUPINGS = (0, 1, 2, 3)
 
 
-def expand_groups(ledger: DataFrame, spec: LedgerSpec, extra: list[str], groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
-    """Each invoice once per profile grouping, keyed ``(g, party, currency)``.
+def expand_groups(sums: DataFrame, spec: LedgerSpec, extra: list[str], groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
+    """Each row once per profile grouping, keyed ``(g, party, currency)``.
 
     ``g`` is 0 for (party, currency), 1 for the party over all currencies, 2
     for the currency over all parties and 3 for all invoices.
@@ -38,21 +42,39 @@ def expand_groups(ledger: DataFrame, spec: LedgerSpec, extra: list[str], groupin
     allp, allc = F.lit(spec.all_parties), F.lit(ALL_CURRENCIES)
     named = ((p, c), (p, allc), (allp, c), (allp, allc))
     keys = F.array(*(F.struct(F.lit(g).alias("g"), named[g][0].alias("party"), named[g][1].alias("currency")) for g in groupings))
-    return ledger.select(F.explode(keys).alias("k"), *extra).select("k.*", *extra)
+    return sums.select(F.explode(keys).alias("k"), *extra).select("k.*", *extra)
+
+
+SUMS = ["n", "lag_n", "lag_sum", "lag_squares", "early", "late", "on_time"]
+
+
+def lag_sums(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Per invoice the party, currency and payment date, and what it adds to the sums of its profiles."""
+    lag = F.col(spec.lag).cast("long")
+    values = [F.lit(1), F.when(lag.isNotNull(), 1), lag, lag * lag, F.when(lag < 0, 1), F.when(lag > 0, 1), F.when(lag == 0, 1)]
+    return ledger.select(spec.party, "currency", "actual_payment_date",
+                         *(F.coalesce(v, F.lit(0)).cast("long").alias(c) for v, c in zip(values, SUMS)))
 
 
-def profiles(ledger: DataFrame, spec: LedgerSpec, groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
+def payment_days(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The sums of :func:`lag_sums` per party, currency and payment date, written once for several uses."""
+    return checkpointed(lag_sums(ledger, spec).groupBy(spec.party, "currency", "actual_payment_date").agg(
+        *(F.sum(c).alias(c) for c in SUMS)))
+
+
+def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from whole-number sums; null below two values."""
+    n, total, squares = (c.cast("decimal(18,0)") for c in (n, total, squares))
+    return F.when(n > 1, F.sqrt(F.try_divide((n * squares - total * total).cast("double"), (n * (n - 1)).cast("double"))))
+
+
+def profiles(sums: DataFrame, spec: LedgerSpec, groupings: tuple[int, ...] = GROUPINGS) -> DataFrame:
     """Lag profile per grouping; under ``MIN_ROWS`` invoices only the count and an error."""
-    lag = F.col(spec.lag)
-    rows = expand_groups(ledger, spec, [spec.lag], groupings)
-    agg = rows.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("total_payments"),
-        F.avg(lag).alias("avg"),
-        F.stddev_samp(lag).alias("std"),
-        F.count_if(lag < 0).alias("_early"),
-        F.count_if(lag > 0).alias("_late"),
-        F.count_if(lag == 0).alias("_on"),
-    )
+    added = expand_groups(sums, spec, SUMS, groupings).groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in SUMS))
+    agg = added.select(
+        *KEY, F.col("n").alias("total_payments"), F.try_divide("lag_sum", "lag_n").alias("avg"),
+        sample_deviation(F.col("lag_n"), F.col("lag_sum"), F.col("lag_squares")).alias("std"),
+        F.col("early").alias("_early"), F.col("late").alias("_late"), F.col("on_time").alias("_on"))
     ok = F.col("total_payments") >= MIN_ROWS
     n = F.col("total_payments")
     std = F.col("std")
@@ -81,30 +103,27 @@ def usable(prof: DataFrame) -> DataFrame:
     return prof.filter(F.col("error").isNull())
 
 
-def monthly_patterns(ledger: DataFrame, spec: LedgerSpec, prof: DataFrame) -> DataFrame:
+def monthly_patterns(sums: DataFrame, spec: LedgerSpec, prof: DataFrame) -> DataFrame:
     """Lag mean, spread and count by month of actual payment, for profiles with enough invoices."""
-    paid = ledger.filter(F.col("actual_payment_date").isNotNull()).withColumn(
-        "month", F.month("actual_payment_date"))
-    rows = expand_groups(paid, spec, [spec.lag, "month"])
-    lag = F.col(spec.lag)
-    agg = rows.groupBy(*KEY, "month").agg(
-        F.avg(lag).alias("mean_lag"), F.stddev_samp(lag).alias("std_lag"), F.count(lag).alias("payments"))
+    paid = sums.filter(F.col("actual_payment_date").isNotNull()).withColumn("month", F.month("actual_payment_date"))
+    moments = ["lag_n", "lag_sum", "lag_squares"]
+    agg = expand_groups(paid, spec, ["month", *moments]).groupBy(*KEY, "month").agg(*(F.sum(c).alias(c) for c in moments))
     return agg.join(usable(prof).select(*KEY), KEY, "left_semi").select(
         F.lit(spec.name).alias("ledger"), "party", "currency", F.col("month").cast("int"),
-        "mean_lag", "std_lag", "payments")
+        F.try_divide("lag_sum", "lag_n").alias("mean_lag"), sample_deviation(*(F.col(c) for c in moments)).alias("std_lag"),
+        F.col("lag_n").alias("payments"))
 
 
-def trends(ledger: DataFrame, spec: LedgerSpec, prof: DataFrame, months: int = 3) -> DataFrame:
+def trends(sums: DataFrame, spec: LedgerSpec, prof: DataFrame, months: int = 3) -> DataFrame:
     """Recent versus earlier mean lag around ``latest payment - months``.
 
     Paid invoices are first reduced to one row per grouping and payment day,
     so the per-grouping window that finds the latest payment runs over days,
     not invoices.
     """
-    paid = ledger.filter(F.col("actual_payment_date").isNotNull())
-    rows = expand_groups(paid, spec, [spec.lag, "actual_payment_date"])
-    daily = rows.groupBy(*KEY, "actual_payment_date").agg(
-        F.sum(spec.lag).alias("s"), F.count(spec.lag).alias("n"))
+    paid = sums.filter(F.col("actual_payment_date").isNotNull())
+    rows = expand_groups(paid, spec, ["lag_sum", "lag_n", "actual_payment_date"])
+    daily = rows.groupBy(*KEY, "actual_payment_date").agg(F.sum("lag_sum").alias("s"), F.sum("lag_n").alias("n"))
     w = Window.partitionBy(*KEY)
     cut = daily.withColumn("cutoff", F.add_months(F.max("actual_payment_date").over(w), -months))
     recent = F.col("actual_payment_date") >= F.col("cutoff")

@@ -9,54 +9,47 @@ from pyspark.sql import functions as F
 
 from tresorium.functions.columns import norm_currency
 from tresorium.operators import behavior as B
-from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw
-from tresorium.sources.ledgers import PAYABLES, RECEIVABLES
+from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw, written_ap, written_ar
+from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, LedgerSpec
 
 PORTFOLIO_HORIZON = 90
 
 
-def _ap_profiles(spark, data_dir):
-    ap = current_ap(spark, data_dir)
-    return ap, B.profiles(ap, PAYABLES)
-
-
-def _ar_profiles(spark, data_dir):
-    ar = current_ar(spark, data_dir)
-    return ar, B.profiles(ar, RECEIVABLES)
+def _profiles(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+    return B.profiles(B.lag_sums(ledger, spec), spec)
 
 
 def payment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.profile_output(_ap_profiles(spark, data_dir)[1], PAYABLES)
+    return B.profile_output(_profiles(current_ap(spark, data_dir), PAYABLES), PAYABLES)
 
 
 def collection_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.profile_output(_ar_profiles(spark, data_dir)[1], RECEIVABLES)
+    return B.profile_output(_profiles(current_ar(spark, data_dir), RECEIVABLES), RECEIVABLES)
 
 
-def monthly_lag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    ap, pp = _ap_profiles(spark, data_dir)
-    ar, cp = _ar_profiles(spark, data_dir)
-    return B.monthly_patterns(ap, PAYABLES, pp).unionByName(B.monthly_patterns(ar, RECEIVABLES, cp))
+def _of_both_ledgers(spark: SparkSession, data_dir: str, report) -> DataFrame:
+    """``report(days, profiles, spec)`` for payables and receivables; each ledger is read once."""
+    parts = []
+    for ledger, spec in ((current_ap(spark, data_dir), PAYABLES), (current_ar(spark, data_dir), RECEIVABLES)):
+        days = B.payment_days(ledger, spec)
+        parts.append(report(days, B.profiles(days, spec), spec))
+    return parts[0].unionByName(parts[1])
 
 
-def _trends(spark, data_dir):
-    ap, pp = _ap_profiles(spark, data_dir)
-    ar, cp = _ar_profiles(spark, data_dir)
-    return (pp, B.trends(ap, PAYABLES, pp)), (cp, B.trends(ar, RECEIVABLES, cp))
+def monthly_lag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _of_both_ledgers(spark, data_dir, lambda days, prof, spec: B.monthly_patterns(days, spec, prof))
 
 
 def behavior_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    (_, t1), (_, t2) = _trends(spark, data_dir)
-    return t1.unionByName(t2)
+    return _of_both_ledgers(spark, data_dir, lambda days, prof, spec: B.trends(days, spec, prof))
 
 
 def behavior_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    (pp, t1), (cp, t2) = _trends(spark, data_dir)
-    return B.insights(pp, t1, PAYABLES).unionByName(B.insights(cp, t2, RECEIVABLES))
+    return _of_both_ledgers(spark, data_dir, lambda days, prof, spec: B.insights(prof, B.trends(days, spec, prof), spec))
 
 
 def payment_forecast_rows(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    _, prof = _ap_profiles(spark, data_dir)
+    prof = _profiles(current_ap(spark, data_dir), PAYABLES)
     req = raw(spark, data_dir, "payment_requests").select(
         "request_id", "vendor", norm_currency("currency").alias("c"), "due_date")
     items = B.attach_profile(req, prof, "vendor", "c", "vendor")
@@ -70,7 +63,8 @@ def payment_timing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_forecast_rows(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    ar, prof = _ar_profiles(spark, data_dir)
+    ar = written_ar(spark, data_dir)
+    prof = _profiles(ar, RECEIVABLES)
     open_ar = ar.filter(F.col("actual_payment_date").isNull()).select(
         "invoice_id", "customer", "currency", "amount", "expected_payment_date")
     items = B.attach_profile(open_ar, prof, "customer", "currency", "customer")
@@ -97,7 +91,8 @@ def cash_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    ap, prof = _ap_profiles(spark, data_dir)
+    ap = written_ap(spark, data_dir)
+    prof = _profiles(ap, PAYABLES)
     inv = B.in_horizon(ap, "due_date", REPORT_DATE, PORTFOLIO_HORIZON).select(
         "invoice_id", "vendor", "currency", "due_date", "amount")
     items = B.timing_forecast(B.attach_profile(inv, prof, "vendor", "currency", "vendor"), "due_date",
@@ -106,7 +101,8 @@ def portfolio_payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_collection_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    ar, prof = _ar_profiles(spark, data_dir)
+    ar = written_ar(spark, data_dir)
+    prof = _profiles(ar, RECEIVABLES)
     inv = B.in_horizon(ar, "expected_payment_date", REPORT_DATE, PORTFOLIO_HORIZON).select(
         "invoice_id", "customer", "currency", "expected_payment_date", "amount")
     items = B.timing_forecast(B.attach_profile(inv, prof, "customer", "currency", "customer"),

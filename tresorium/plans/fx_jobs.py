@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tresorium.operators import fx_series as X
 from tresorium.operators import ledger as L
 from tresorium.operators import netting as N
-from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, fx, raw
+from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, fx, raw, written_ap, written_ar
 from tresorium.session import checkpointed
 
 FEATURE_HORIZON = 7
@@ -73,7 +73,7 @@ def payables_usd_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_overview(spark: SparkSession, data_dir: str, pair: str = "USD/EUR") -> DataFrame:
     """One-row dashboard: ledger totals, net position, upcoming payments, hit rate, netting efficiency."""
-    ap, ar = current_ap(spark, data_dir), current_ar(spark, data_dir)
+    ap, ar = written_ap(spark, data_dir), written_ar(spark, data_dir)
     a = ap.agg(F.count(F.lit(1)).alias("ap_count"), F.sum("amount").cast("decimal(28,2)").alias("ap_total"))
     r = ar.agg(F.count(F.lit(1)).alias("ar_count"), F.sum("amount").cast("decimal(28,2)").alias("ar_total"))
     up = L.upcoming_payments(ap, REPORT_DATE, 30).agg(

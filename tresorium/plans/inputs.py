@@ -36,5 +36,11 @@ def current_ar(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_receivables(read_table(spark, data_dir, "receivables"))
 
 
+def written_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current receivables, written once like :func:`written_ap`."""
+    return checkpointed(current_ar(spark, data_dir).select(
+        "invoice_id", "customer", "currency", "amount", "expected_payment_date", "actual_payment_date", "collection_lag_days"))
+
+
 def fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_fx(read_table(spark, data_dir, "fx_quotes"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tresorium.functions.columns import monday, money_sum
 from tresorium.operators import open_items as O
+from tresorium.operators.ledger_history import utc_day
 from tresorium.plans.behavior_jobs import collection_forecast_rows
 from tresorium.plans.inputs import REPORT_DATE, current_ap, current_ar, raw
 from tresorium.sources.ledgers import PAYABLES, RECEIVABLES
@@ -16,7 +17,7 @@ def aged_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open balances of all vendors and customers at every month end, by how long they are overdue."""
 
     def side(ledger: DataFrame, spec) -> DataFrame:
-        last_day = raw(spark, data_dir, spec.name).agg(F.max(F.to_date("recorded_at"))).scalar()
+        last_day = raw(spark, data_dir, spec.name).agg(F.max(utc_day(F.col("recorded_at")))).scalar()
         return O.aged_balances(ledger, spec, last_day)
 
     return side(current_ap(spark, data_dir), PAYABLES).unionByName(side(current_ar(spark, data_dir), RECEIVABLES))

@@ -23,7 +23,7 @@ from tresorium.sources.ledgers import PAYABLES
 
 def vendor_profiles(ap: DataFrame) -> DataFrame:
     """Usable all-currency vendor profiles as ``(vendor, m, s, q)``."""
-    prof = B.usable(B.profiles(ap, PAYABLES, groupings=(1,)))
+    prof = B.usable(B.profiles(B.lag_sums(ap, PAYABLES), PAYABLES, groupings=(1,)))
     return prof.select(F.col("party").alias("vendor"), F.col("avg_lag_days").alias("m"),
                        F.col("std_lag_days").alias("s"), F.col("predictability").alias("q"))
 
