@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tresorium.functions.columns import monday, money_sum, norm_currency
+from tresorium.functions.heavy_items import heavy_items
 from tresorium.sources.ledgers import PAYABLES, RECEIVABLES, LedgerSpec
 
 
@@ -134,21 +135,16 @@ def top_counterparties(ap: DataFrame, ar: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_counterparties_share(ap: DataFrame, ar: DataFrame, share: float = 0.01, slack: float = 0.005) -> DataFrame:
-    """Counterparties carrying at least ``share`` of a ledger's absolute amount.
+    """Counterparties carrying at least ``share`` of a ledger's absolute amount, and none below ``share - slack``.
 
-    Totals are exact sums (two-level: map-side partial sums, then one row per
-    counterparty), so the estimate's error is zero, well inside ``slack``; the
-    cut is placed halfway between ``share - slack`` and ``share`` so that the
-    reported set is stable under rounding.
+    Every task sums up its counterparties in a summary of fixed size, so that a ledger of
+    many small ones sends few rows; ``est_total`` may miss up to a quarter of ``slack``.
     """
-    totals = party_totals(ap, ar, F.abs(F.col("amount")).cast("double"))
-    ledger_tot = totals.groupBy("ledger").agg(F.sum("total_amount").alias("ledger_total"))
-    cut = share - slack / 2.0
-    return (
-        totals.join(F.broadcast(ledger_tot), "ledger")
-        .filter(F.col("total_amount") >= F.lit(cut) * F.col("ledger_total"))
-        .select("ledger", "counterparty", F.col("total_amount").cast("double").alias("est_total"))
-    )
+    def side(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+        return heavy_items(ledger, spec.party, F.abs("amount"), share, slack).select(
+            F.lit(spec.name).alias("ledger"), F.col(spec.party).alias("counterparty"), F.col("weight").alias("est_total"))
+
+    return side(ap, PAYABLES).unionByName(side(ar, RECEIVABLES))
 
 
 def weekly_cash_timeline(ap: DataFrame, ar: DataFrame, as_of: dt.date, days_ahead: int = 30) -> DataFrame:
