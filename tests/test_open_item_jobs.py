@@ -5,8 +5,10 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from support import duck, rows_equal
 
+from tresorium.functions.running_sums import with_running_sum
 from tresorium.operators.open_items import allocate_receipts, duplicate_invoices
 from tresorium.plans import ledger_jobs
 from tresorium.plans import open_item_jobs as J
@@ -66,3 +68,15 @@ def test_duplicates_match_the_nearest_earlier_invoice(spark):
                                "invoice_id string, vendor string, amount decimal(18,2), currency string, issue_date date, actual_payment_date date")
     found = {(r.invoice_id, r.matched_invoice_id, r.days_apart, r.status) for r in duplicate_invoices(ap).collect()}
     assert found == {("b", "a", 7, "one_paid"), ("c", "b", 7, "none_paid")}
+
+
+def test_running_sums_of_one_large_group_use_many_tasks(spark):
+    rows = spark.range(5000).select(F.lit("EUR").alias("currency"), F.format_string("AP-%05d", "id").alias("invoice_id"), (F.col("id") % 7).alias("amount"))
+    got = with_running_sum(rows, ["currency"], "invoice_id", "amount", "so_far")
+    total, expected = 0, {}
+    for k in range(5000):
+        total += k % 7
+        expected[f"AP-{k:05d}"] = total
+    assert {r.invoice_id: r.so_far for r in got.collect()} == expected
+    spread = rows.repartitionByRange(8, "currency", "invoice_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) == 8 and max(r["count"] for r in spread) < 2000
