@@ -21,6 +21,12 @@ def test_timing_forecasts_match_rebuilt_ledgers(spark, request, folder):
     rows_equal(J.timing_forecast_backtest(spark, data_dir), duck(data_dir, Q.TIMING_FORECAST_BACKTEST_SQL), rel=1e-7)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_restatements_match_rebuilt_ledgers(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows_equal(J.balance_restatements(spark, data_dir), duck(data_dir, Q.BALANCE_RESTATEMENTS_SQL))
+
+
 def test_an_invoice_is_open_until_its_payment_is_recorded(spark):
     """A made-up vendor pays nine invoices three days late and a tenth one five days late."""
     def row(k, paid, day):

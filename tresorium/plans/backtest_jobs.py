@@ -1,4 +1,4 @@
-"""Packaged backtests: what forecasts and payment strategies would have been worth."""
+"""Packaged looks back: what forecasts and payment strategies were worth, and how reported balances changed since."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tresorium.operators import fx_series as X
 from tresorium.operators import scenarios as S
-from tresorium.operators.ledger_history import timing_backtest
+from tresorium.operators.ledger_history import restated_balances, timing_backtest
 from tresorium.plans.forecast_jobs import curves_at
 from tresorium.plans.fx_jobs import calendar
 from tresorium.plans.inputs import fx, raw, written_ap
@@ -49,3 +49,9 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = ap.withColumnRenamed("payment_lag_days", "lag").join(past_recommendations(spark, data_dir, ap), "invoice_id", "left")
     quotes, clean = raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir)
     return S.replay(invoices, preset_scenarios(spark), lambda days: X.usd_factors(days, quotes, clean))
+
+
+def balance_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the open balances reported at past month ends differ from what is known today, and why."""
+    return restated_balances(raw(spark, data_dir, "payables"), PAYABLES).unionByName(
+        restated_balances(raw(spark, data_dir, "receivables"), RECEIVABLES))

@@ -50,3 +50,25 @@ SELECT scenario, CAST(date_trunc('month', due_date) AS DATE) AS month, count(*)
        coalesce(sum((1 - hedge) * (due_usd - new_usd)), 0) AS fx_saving_usd,
        coalesce(sum(due_usd * 0.05 / 365 * delay) FILTER (delay > 0 AND new_usd IS NOT NULL), 0) AS capital_cost_usd
 FROM usd GROUP BY ALL"""
+
+_RESTATED = """
+{l}_rows AS (SELECT invoice_id, issue_date, amount, upper(trim(currency)) AS currency, actual_payment_date AS paid, recorded_at FROM {l}),
+{l}_ends AS (SELECT CAST(last_day(m) AS DATE) AS e FROM (
+               SELECT unnest(generate_series(date_trunc('month', min(issue_date)), max(recorded_at), INTERVAL 1 MONTH)) AS m, CAST(max(recorded_at) AS DATE) AS d FROM {l})
+             WHERE last_day(m) <= d),
+{l}_then AS (SELECT e, r.* FROM {l}_ends JOIN {l}_rows r ON CAST(recorded_at AS DATE) <= e
+             QUALIFY row_number() OVER (PARTITION BY e, invoice_id ORDER BY recorded_at DESC) = 1),
+{l}_now AS (SELECT * FROM {l}_rows QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY recorded_at DESC) = 1),
+{l}_parts AS (
+  SELECT e, t.currency, t.amount AS reported, CASE WHEN n.paid <= e THEN t.amount ELSE 0 END AS late_payment, 0 AS late_invoice, 0 AS current
+  FROM {l}_then t JOIN {l}_now n USING (invoice_id) WHERE t.issue_date <= e AND (t.paid IS NULL OR t.paid > e)
+  UNION ALL
+  SELECT x.e, n.currency, 0, 0, CASE WHEN t.invoice_id IS NULL THEN n.amount ELSE 0 END, n.amount
+  FROM {l}_ends x JOIN {l}_now n ON n.issue_date <= x.e AND (n.paid IS NULL OR n.paid > x.e) LEFT JOIN {l}_then t ON t.e = x.e AND t.invoice_id = n.invoice_id),
+{l}_out AS (
+  SELECT '{l}' AS ledger, e AS month_end, currency, sum(reported) AS reported_amount, sum(late_invoice) AS late_invoices, sum(late_payment) AS late_payments,
+         sum(current) - sum(reported) - sum(late_invoice) + sum(late_payment) AS corrections, sum(current) AS current_amount
+  FROM {l}_parts GROUP BY ALL)"""
+
+BALANCE_RESTATEMENTS_SQL = f"""WITH {_RESTATED.format(l='payables')}, {_RESTATED.format(l='receivables')}
+SELECT * FROM payables_out UNION ALL SELECT * FROM receivables_out"""
