@@ -104,8 +104,15 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def _sample(features: DataFrame, rows: int) -> np.ndarray:
-    """At most ``rows`` rows, the same ones each time."""
-    return features.orderBy(F.xxhash64(F.col("id").cast("string")), "id").limit(rows).select(*FEATURES).toPandas().to_numpy(float)
+    """At most ``rows`` rows, the same ones each time: those whose ids hash lowest.
+
+    Higher hashes are left out before sorting, so that the driver gets little more than
+    ``rows`` rows in all, not as many from every partition.
+    """
+    place = F.xxhash64(F.col("id").cast("string"))
+    share = 1.25 * rows / max(features.count(), 1)
+    low = features.where(place <= min(int((share - 0.5) * 2**64), 2**63 - 1))
+    return low.orderBy(place, "id").limit(rows).select(*FEATURES).toPandas().to_numpy(float)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, trainable: Column, id_col: str = "doc_id", text_col: str = "text",
