@@ -108,7 +108,9 @@ RULES = (
     Rule("capitals", lambda m: m["n_capitals"] * 100 > m["word_chars"] * 40),
     Rule("word length", lambda m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 20)),
     Rule("repeated lines", lambda m: m["n_dup_lines"] * 100 > m["n_lines"] * 50),
-    Rule("few distinct words", lambda m: (m["n_words"] < 2000) & (m["n_distinct_words"] * 100 < m["n_words"] * 20)),
+    # Vocabulary grows with about the square root of a text's length; up to 2,000 words a fifth of them is the lower bound.
+    Rule("few distinct words", lambda m: (m["n_distinct_words"] * 100 < m["n_words"] * 20)
+         & (m["n_distinct_words"] * m["n_distinct_words"] < m["n_words"] * 80)),
 )
 
 
