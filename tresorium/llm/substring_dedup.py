@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from tresorium.llm.shared_arrays import open_arrays, write_arrays
 from tresorium.llm.suffix_order import WINDOW, repeated_windows
-from tresorium.llm.text_blocks import BLOCK_BYTES, EXACT_CODES, blocks, map_texts, mix, span_hashes
+from tresorium.llm.text_blocks import EXACT_CODES, blocks, map_texts, mix, run_hashes, span_hashes
 from tresorium.session import checkpointed, output_path
 
 GRAM = 32
 _SLOTS = WINDOW - GRAM + 1
+#: Texts are searched in pieces of this size, whose arrays stay in the processor's cache.
+PIECE_BYTES = 1 << 16
 STRETCHES_PER_FILE = 1 << 20
 STRETCHES_PER_SORT = 1 << 16
 #: Keys with more different stretches than this have their windows compared by hash.
@@ -42,6 +44,8 @@ WINDOWS_PER_BUCKET = 1 << 20
 MARKS_PER_FILE = 1 << 20
 BUFFERED = 1 << 20
 _U = np.uint64
+#: The low bits of a window's smallest hash hold its place in the piece.
+_PLACES = _U(2 * PIECE_BYTES - 1)
 #: How the stretches of a class are compared with others: not at all, by sorting, or by the hashes of their windows.
 _ALONE, _SORTED, _HASHED = range(3)
 
@@ -68,43 +72,60 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def find_stretches(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, skipped: int = 0) -> Stretches:
+def _stretches_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, key, class and ``inner`` of the stretches of a piece."""
+    fits = np.zeros(len(data) - WINDOW + 1, bool)
+    for a, b in zip(offsets, offsets[1:] - WINDOW + 1):
+        fits[a:max(a, b)] = True
+    hashes = run_hashes(data, GRAM, EXACT_CODES)
+    # Ties go to the first place, so windows of a stretch can only be equal if the place of their key moves.
+    hashes &= ~_PLACES
+    hashes |= np.arange(len(hashes), dtype=_U)
+    low = _lowest(hashes, _SLOTS)
+    step = low[1:] ^ low[:-1]
+    new = fits.copy()
+    new[1:] &= (step > _PLACES) | ~fits[:-1]
+    start = np.flatnonzero(new)
+    ends = fits.copy()
+    ends[:-1] &= new[1:] | ~fits[1:]
+    count = np.flatnonzero(ends) + 1 - start
+    moves = np.concatenate([[0, 0], np.cumsum(step != 0)])
+    inner = moves[start + count] > moves[start + 1]
+    key = mix(low[start] & ~_PLACES)
+    return start, count, key, mix(span_hashes(data, start, start + count + WINDOW - 1, EXACT_CODES) ^ (key << _U(1))), inner
+
+
+def _pieces(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """Borders of neighbouring texts that fill a piece together; a longer text comes in parts that overlap by a window."""
+    row, rows = 0, len(offsets) - 1
+    while row < rows:
+        end = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
+        if end > row:
+            yield offsets[row:end + 1]
+        else:
+            end = row + 1
+            for k in range(offsets[row], offsets[end], PIECE_BYTES):
+                yield np.array([k, min(k + PIECE_BYTES + WINDOW - 1, offsets[end])])
+        row = end
+
+
+def find_stretches(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Stretches:
     """All stretches of the texts of one block, in the order of ids and starts within each text."""
-    n = len(data) - WINDOW + 1
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    window = np.flatnonzero(np.arange(WINDOW, len(data) + 1) <= ends[:max(n, 0)]) if n > 0 else np.zeros(0, np.int64)
-    if not len(window):
+    found = [(borders[0] + part[0], *part[1:]) for borders in _pieces(offsets) if borders[-1] - borders[0] >= WINDOW
+             for part in [_stretches_of(data[borders[0]:borders[-1]], borders - borders[0])]]
+    if not found:
         none = np.zeros(0, np.int64)
         return Stretches(none, none, none, none.view(_U), none.view(_U), none.astype(bool), none)
-    gram = np.arange(len(data) - GRAM + 1)
-    hashes = span_hashes(data, gram, gram + GRAM, EXACT_CODES) & ~_U(127)
-    place = gram.astype(_U) & _U(127)
-    # Ties go to the lower place in one pass and to the higher in the other, which shows keys that occur twice.
-    low, high = _lowest(hashes | place, _SLOTS)[window], _lowest(hashes | (_U(127) - place), _SLOTS)[window]
-    new = np.append(True, (low[1:] >> _U(7) != low[:-1] >> _U(7)) | (window[1:] != window[:-1] + 1))
-    moved = np.append(False, low[1:] != low[:-1]) & ~new
-    twice = (low & _U(127)) != (_U(127) - (high & _U(127)))
-    first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(window)))
-    start = window[first]
-    text = np.searchsorted(offsets, start, side="right") - 1
-    key = mix(low[first] >> _U(7))
-    same = mix(span_hashes(data, start, start + count + WINDOW - 1, EXACT_CODES) ^ (key << _U(1)))
-    return Stretches(ids[text], start - offsets[text] + skipped, count, key, same, np.logical_or.reduceat(moved | twice, first), start)
+    at, count, key, same, inner = (np.concatenate(c) for c in zip(*found))
+    text = np.searchsorted(offsets, at, side="right") - 1
+    return Stretches(ids[text], at - offsets[text], count, key, same, inner, at)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]):
-    """Blocks of texts; one text longer than a block comes in parts that overlap by a window."""
+    """Blocks of texts with their stretches."""
     for ids, data, offsets in blocks(batches):
         numbers = ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
-        if len(numbers) > 1 or len(data) <= 2 * BLOCK_BYTES:
-            yield ids, numbers, data, offsets, find_stretches(numbers, data, offsets)
-        else:
-            found = [find_stretches(numbers, part, np.array([0, len(part)]), k) for k in range(0, len(data), BLOCK_BYTES)
-                     for part in [data[k:k + BLOCK_BYTES + WINDOW - 1]]]
-            whole = Stretches(*(np.concatenate([getattr(s, f) for s in found]) for f in Stretches.__dataclass_fields__))
-            whole.at = whole.start
-            yield ids, numbers, data, offsets, whole
+        yield ids, numbers, data, offsets, find_stretches(numbers, data, offsets)
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:

@@ -126,3 +126,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
         out[k:stop] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
         k = stop
     return out
+
+
+def run_hashes(data: np.ndarray, width: int, codes: np.ndarray = FOLDED_CODES) -> np.ndarray:
+    """The hashes of :func:`span_hashes` for the ``width`` bytes from every position of a block."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[:len(data)], out=sums[1:])
+    out = sums[width:] - sums[:-width]
+    out *= down[:len(out)]
+    out += np.uint64(width)
+    return mix(out)
