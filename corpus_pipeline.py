@@ -21,22 +21,34 @@ from tresorium.session import output_path
 from tresorium.sources.tables import read_table
 
 
+def _without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``docs`` but for the keys in ``dropped``.
+
+    The keys are written first.  Their size is then known before the join is planned, so that
+    Spark broadcasts them up to its threshold and moves whole texts only beyond it.
+    """
+    path = output_path(docs.sparkSession, "dropped")
+    dropped.write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), key, "left_anti")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    # As one column, the document's own columns can't clash with the verdict.
+    return judge_quality(docs.select("text", F.struct("*").alias("document"))).where("kept").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate class; documents without an id stay."""
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, others, "doc_id").select(*docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item; the text alone decides, so that documents without an id can go too."""
     keyed = docs.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256))
     found = find_contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col="_digest").select("_digest").distinct()
-    return keyed.join(found, "_digest", "left_anti").select(*docs.columns)
+    return _without(keyed, found, "_digest").select(*docs.columns)
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
