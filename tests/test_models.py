@@ -106,6 +106,26 @@ def test_arima_forecast_matches_a_dense_search(phi, theta):
     assert np.allclose(found, ts.arima_forecast(r, best[1], best[2], 30), rtol=1e-4)
 
 
+def test_fits_up_to_many_days_share_their_passes(monkeypatch):
+    r = 1.0 + np.cumsum(np.random.default_rng(2).normal(scale=0.01, size=300))
+    ends = [300, 299, 250, 120, 40, 13, 3]
+    alone = [(ts.fit_arima111(r[:end]), ts.fit_holt_winters(r[:end])) for end in ends]
+    passes = []
+    for name in ("_css_for", "_hw_run"):
+        def counted(*args, run=getattr(ts, name), name=name):
+            passes.append(name)
+            return run(*args)
+        monkeypatch.setattr(ts, name, counted)
+    arima, smoothing = ts.fit_arima111_until(r, ends), ts.fit_holt_winters_until(r, ends)
+    assert passes.count("_css_for") == 5 and passes.count("_hw_run") <= 2 * ts.HW_STEPS + 2
+    for (params, fit), shared_params, shared_fit in zip(alone, arima, smoothing):
+        assert params == shared_params or params == pytest.approx(shared_params, rel=1e-9)
+        assert (fit is None) == (shared_fit is None)
+        if fit:
+            for one, other in zip(fit, shared_fit):
+                assert np.allclose(one, other, rtol=1e-6)
+
+
 def _errors_against_mean(rows) -> dict:
     """Per pair, mean absolute error over the training rows relative to always predicting their mean target."""
     ratios = {}
