@@ -88,3 +88,26 @@ def test_hedges_limit_the_loss(spark):
     assert got["GBP"] == (0.0, 0.0, 0.0)
     assert got["CHF"] == pytest.approx((0.4, 0.0, 0.0))
     assert got["SEK"] == (None, None, None)
+
+
+def test_curves_of_one_pair_are_fitted_together_up_to_each_date(spark):
+    from tresorium.operators import fx_models as M
+    from tresorium.operators.fx_series import daily_calendar
+    calendar = daily_calendar(_series(spark, 400))
+    first, last = dt.date(2023, 1, 2), dt.date(2023, 1, 2) + dt.timedelta(days=399)
+    asked = [(first + dt.timedelta(days=k), kind) for k, kind in
+             [(28, "arima"), (29, "arima"), (200, "arima"), (200, "exp_smoothing"), (363, None), (364, "auto"), (500, "arima"), (520, "arima")]]
+    requests = spark.createDataFrame([("USD/EUR", day, kind) for day, kind in asked] + [("USD/XXX", last, "arima")],
+                                     "currency_pair string, as_of date, model_type string")
+    together = M.fit_curves(requests, calendar)
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("FlatMapCoGroupsInPandas") == 1
+    curves = {}
+    for row in together.collect():
+        curves.setdefault((row["as_of"], row["kind"]), {})[row["step"]] = row
+    days = {(day - first).days for day, _ in curves}
+    assert days == {29, 200, 363, 364, 500, 520} and all(sorted(c) == list(range(1, 31)) for c in curves.values())
+    assert {c[1]["last_date"] for (day, _), c in curves.items() if day > last} == {last}
+    for (day, kind), curve in [item for item in curves.items() if item[0][0] == first + dt.timedelta(days=200)]:
+        alone = {r["step"]: r for r in M.fit_curves(requests.where(f"as_of = '{day}'"), calendar).collect() if r["kind"] == kind}
+        assert [curve[s]["predicted_rate"] for s in curve] == pytest.approx([alone[s]["predicted_rate"] for s in curve], rel=1e-7)
+        assert curve[1]["last_date"] == min(day, last) and curve[1]["selected"] == alone[1]["selected"]
