@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from support import duck, rows_equal
 
 from tresorium.plans import recommend_jobs as J
@@ -31,8 +32,6 @@ def test_matches_reference_sql(spark, request, folder, name):
 
 
 def test_fx_score_hand_cases(spark):
-    from pyspark.sql import functions as F
-
     from tresorium.functions.columns import clamp
     vals = [r[0] for r in spark.createDataFrame([(-0.06,), (0.0,), (0.02,)], "c double").select(
         clamp(F.lit(0.5) - 10 * F.col("c"), 0.0, 1.0)).collect()]
@@ -74,3 +73,40 @@ def test_similar_payments_agree_for_any_ranges(spark, request, monkeypatch, fold
     monkeypatch.setattr(R, "RANGE_LEVELS", levels)
     got = R.similar_payments(best, current_ap(spark, data_dir))
     rows_equal(got, duck(data_dir, Q.SIMILAR_PAYMENTS_SQL))
+
+
+def test_options_stay_in_place_while_they_are_scored(spark):
+    from tresorium.operators import recommend as R
+    opts = spark.range(5).selectExpr("id AS request_id", "'EUR' AS c", "CAST(10 AS decimal(18,2)) AS amount",
+                                     "DATE'2024-07-02' AS option_date", "DATE'2024-07-01' AS as_of")
+    pairs = spark.range(1).selectExpr("'EUR' AS currency", "'USD/EUR' AS fx_pair")
+    curve = spark.range(1).selectExpr("'USD/EUR' AS currency_pair", "1 AS step", "DATE'2024-07-01' AS as_of", "1.0D AS current_rate",
+                                      "1.1D AS predicted_rate", "0.01D AS mean_error", "0.01D AS volatility")
+    receipts = spark.range(1).selectExpr("'EUR' AS currency", "DATE'2024-07-02' AS day", "CAST(5 AS decimal(28,2)) AS receipts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for tables whose size Spark overestimates.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = R.netting_leg(R.fx_leg(opts, pairs, curve, "as_of"), receipts)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+    assert {(r["fx_status"], r["offset_ratio"]) for r in scored.collect()} == {("ok", 0.5)}
+
+
+@pytest.mark.parametrize("first", [2, 3, 40])
+def test_similar_payments_beyond_the_first_invoices(spark, monkeypatch, first):
+    from tresorium.operators import recommend as R
+    monkeypatch.setattr(R, "FIRST_INVOICES", first)
+    ap = spark.range(60).selectExpr(
+        "'v' AS vendor", "'EUR' AS currency", "format_string('i%02d', id) AS invoice_id", "date_add(DATE'2024-01-01', CAST(id div 2 AS int)) AS due_date",
+        "CAST(10 + id % 20 * 10 AS decimal(18,2)) AS amount", "DATE'2024-06-01' AS actual_payment_date", "0 AS payment_lag_days")
+    best = spark.createDataFrame([(n, "v", "EUR", n * 10, 0) for n in (1, 5, 13, 27, 38, 60)],
+                                 "request_id int, vendor string, c string, amount int, delay int").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)"))
+    got = {}
+    for row in R.similar_payments(best, ap).collect():
+        got.setdefault(row["request_id"], []).append(row["example_invoice_id"])
+    expected = {n: [f"i{k:02d}" for k in range(60) if n * 10 <= 2 * (10 + k % 20 * 10) <= 3 * n * 10][:3] for n in (1, 5, 13, 27, 38, 60)}
+    assert {n: sorted(ids) for n, ids in got.items()} == {n: ids for n, ids in expected.items() if ids}
