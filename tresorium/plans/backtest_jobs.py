@@ -29,24 +29,25 @@ def preset_scenarios(spark: SparkSession) -> DataFrame:
 
 
 def past_recommendations(spark: SparkSession, data_dir: str, ap: DataFrame) -> DataFrame:
-    """The delay that would have been recommended for every payable on the first day of the month it was due in.
+    """Every payable with its ``lag`` and the delay recommended on the first day of the month it was due in.
 
     All months are scored in one job.  The exchange-rate forecasts of a month are fitted to
     quotes up to its first day.
     """
-    requests = invoice_requests(ap).withColumn("as_of", F.trunc("due_date", "month"))
+    # The lag goes through scoring with its payable, which saves joining the ledger again.
+    requests = invoice_requests(ap, F.col("payment_lag_days").alias("lag")).withColumn("as_of", F.trunc("due_date", "month"))
     pairs = X.usd_pair_map(raw(spark, data_dir, "fx_quotes")).select(F.col("fx_pair").alias("currency_pair"))
-    months = requests.select("as_of").distinct()
+    months = ap.select(F.trunc("due_date", "month").alias("as_of")).distinct()
     # A handful of pairs for each month of the ledger.
     curve = curves_at(months.crossJoin(F.broadcast(pairs)), calendar(spark, data_dir))
     scored = scored_options(spark, data_dir, requests, curve, "as_of", ap)
-    return scored.where("rank = 1").select("invoice_id", F.col("delay").alias("opt_delay"))
+    return scored.where("rank = 1").select(
+        F.col("c").alias("currency"), "amount", "due_date", "lag", F.col("delay").alias("opt_delay"))
 
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ready-made payment strategy would have saved or cost, month by month, at the rates that really held."""
-    ap = written_ap(spark, data_dir)
-    invoices = ap.withColumnRenamed("payment_lag_days", "lag").join(past_recommendations(spark, data_dir, ap), "invoice_id", "left")
+    invoices = past_recommendations(spark, data_dir, written_ap(spark, data_dir))
     quotes, clean = raw(spark, data_dir, "fx_quotes"), fx(spark, data_dir)
     return S.replay(invoices, preset_scenarios(spark), lambda days: X.usd_factors(days, quotes, clean))
 
