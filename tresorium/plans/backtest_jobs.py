@@ -42,7 +42,7 @@ def past_recommendations(spark: SparkSession, data_dir: str, ap: DataFrame) -> D
     curve = curves_at(months.crossJoin(F.broadcast(pairs)), calendar(spark, data_dir))
     scored = scored_options(spark, data_dir, requests, curve, "as_of", ap)
     return scored.where("rank = 1").select(
-        F.col("c").alias("currency"), "amount", "due_date", "lag", F.col("delay").alias("opt_delay"))
+        "invoice_id", F.col("c").alias("currency"), "amount", "due_date", "lag", F.col("delay").alias("opt_delay"))
 
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
