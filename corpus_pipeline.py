@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tresorium.llm.bpe import encode_texts
-from tresorium.llm.decontaminate import find_contamination
+from tresorium.llm.decontaminate import without_contamination
 from tresorium.llm.quality_rules import judge_quality
 from tresorium.llm.secret_scan import redact_secrets
 from tresorium.llm.simhash import near_duplicates
@@ -46,9 +46,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item; the text alone decides, so that documents without an id can go too."""
-    keyed = docs.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256))
-    found = find_contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col="_digest").select("_digest").distinct()
-    return _without(keyed, found, "_digest").select(*docs.columns)
+    return without_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

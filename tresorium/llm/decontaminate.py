@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tresorium.llm.text_blocks import blocks, map_texts, mix, span_hashes, utf8, word_spans
+from tresorium.session import ship_package
 
 SEED_WORDS = 5
 MIN_SCORE = 0.8
@@ -192,6 +193,15 @@ def _filled(rows: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator:
+    """The test items as broadcast indexes of bounded size."""
+    items = items.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = 1 + total // ITEM_BLOCK_BYTES
+    for block in range(count):
+        yield items.sparkSession.sparkContext.broadcast(Items(items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).collect()))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """Each document and test item that share a passage: one with a ``score`` of at least ``min_score``, or a long quote.
@@ -201,20 +211,35 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     run of words.  Items meet all documents in blocks of bounded size, one pass
     each.  Null texts count as empty; items of fewer than five words match nothing.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col(item_id_col).alias("id"), utf8(item_text_col).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + total // ITEM_BLOCK_BYTES
-    kind, item_kind = docs.schema[id_col].dataType.simpleString(), items.schema["id"].dataType.simpleString()
-    item_type = to_arrow_type(items.schema["id"].dataType)
-    found = []
-    for block in range(count):
-        index = Items(items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).collect())
-        shared = spark.sparkContext.broadcast(index)
-        found.append(map_texts(docs, id_col, text_col, _matches(shared, min_score, item_type),
-                               f"id {kind}, item_id {item_kind}, score double, start bigint, end bigint"))
+    kind, item_kind = docs.schema[id_col].dataType.simpleString(), items.schema[item_id_col].dataType.simpleString()
+    item_type = to_arrow_type(items.schema[item_id_col].dataType)
+    found = [map_texts(docs, id_col, text_col, _matches(shared, min_score, item_type),
+                       f"id {kind}, item_id {item_kind}, score double, start bigint, end bigint")
+             for shared in _item_blocks(items, item_id_col, item_text_col)]
     best = found[0]
     for more in found[1:]:
         best = best.unionAll(more)
     return (best.groupBy("id", "item_id").agg(F.max_by(F.struct("score", "start", "end"), F.struct("score", -F.col("start"))).alias("b"))
             .select(F.col("id").alias(id_col), "item_id", "b.score", "b.start", "b.end"))
+
+
+def without_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
+                          item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing; they are judged where they are, so no text is moved."""
+    ship_package(docs.sparkSession)
+    item_type = to_arrow_type(items.schema[item_id_col].dataType)
+    for shared in _item_blocks(items, item_id_col, item_text_col):
+        docs = docs.where(~F.arrow_udf(_has_match(_matches(shared, min_score, item_type)), "boolean")(utf8(text_col)))
+    return docs
+
+
+def _has_match(matches):
+    """Whether ``matches`` finds anything in each text."""
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            hit = np.zeros(len(texts), bool)
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], names=["id", "text"])
+            for found in matches(iter([rows])):
+                hit[found.column(0).to_numpy()] = True
+            yield pa.array(hit)
+    return run

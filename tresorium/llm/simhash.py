@@ -1,16 +1,14 @@
-"""SimHash near-duplicates by meet-in-the-middle ball hashing.
+"""SimHash near-duplicates: fingerprints that agree in enough bits are brought together and compared.
 
 A fingerprint has one bit for each of 64 majority votes over the hashes of a
-text's word shingles.  Two fingerprints that differ in at most three bits meet at
-a variant that both can reach: every fingerprint emits all variants with one bit
-flipped; those with an odd number of bits also emit variants with two bits of the
-same half flipped.  That suffices: of three differing bits two lie in one half, and
-fingerprints an odd number of bits apart have different parity, so exactly one of
-them emits the longer list.  Fingerprints that share a variant are then compared.
-
-Equal fingerprints are merged first, and the number of different fingerprints that
-can reach one variant is bounded by the size of the ball, so copies and common
-texts make no group large.
+text's word shingles.  Its bits are dealt to five parts.  Two fingerprints that differ
+in at most three bits agree in two whole parts at least, so every fingerprint goes to
+ten places, one for each pair of parts, and meets there all that have the same bits in
+both.  What is sent for each fingerprint does not depend on how many there are.
+
+Equal fingerprints are merged first.  Where many different ones meet, the bits that they
+do not share are dealt to parts again, so that large groups of similar texts need no
+comparison of all pairs either.
 """
 
 from __future__ import annotations
@@ -26,17 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tresorium.llm.components import connected_components, forest
-from tresorium.llm.text_blocks import IS_SPACE, LOWER, blocks, map_texts, word_spans
+from tresorium.llm.text_blocks import IS_SPACE, LOWER, blocks, map_texts, mix, word_spans
 from tresorium.session import checkpointed
 
 SHINGLE_WORDS = 3
 SEED = 42
 MAX_BITS = 3
-VARIANTS_PER_BUCKET = 1 << 21
+PRINTS_PER_BUCKET = 1 << 18
+# Fingerprints with equal bits that are compared pair by pair; no more than 2 ** 6 can differ in six bits.
+FEW = 64
 
-_BIT = [1 << k for k in range(64)]
-ONE_FLIP = np.array([0, *_BIT], dtype=np.uint64)
-SAME_HALF = np.array([a | b for half in (_BIT[:32], _BIT[32:]) for a, b in combinations(half, 2)], dtype=np.uint64)
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -97,50 +94,59 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_texts(docs, id_col, text_col, _fingerprints(words), f"id {kind}, fingerprint bigint")
 
 
+def _agreements(bits: tuple[int, ...]) -> list[tuple[np.uint64, tuple[int, ...]]]:
+    """For each pair of five parts of ``bits``: a mask of both, and the other bits."""
+    parts = [bits[k::MAX_BITS + 2] for k in range(MAX_BITS + 2)]
+    return [(np.uint64(sum(1 << bit for bit in (*a, *b))), tuple(bit for bit in bits if bit not in a and bit not in b))
+            for a, b in combinations(parts, 2)]
+
+
+PLACES = _agreements(tuple(range(64)))
+
+
 def _buckets(count: int):
-    """Emits, per batch and bucket, all variants of that bucket with their fingerprints, as two byte strings."""
+    """Emits, per batch and bucket, the fingerprints that go there as one byte string; each place has ``count`` buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(0).to_numpy().view(np.uint64)
-            for k in range(0, len(prints), 1024):
-                some = prints[k:k + 1024]
-                odd = some[np.bitwise_count(some) % 2 == 1]
-                variants = np.concatenate([(some[:, None] ^ ONE_FLIP).ravel(), (odd[:, None] ^ SAME_HALF).ravel()])
-                sources = np.concatenate([np.repeat(some, len(ONE_FLIP)), np.repeat(odd, len(SAME_HALF))])
-                bucket = ((variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(count)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                variants, sources = variants[order], sources[order]
+            for place, (mask, _) in enumerate(PLACES):
+                bucket = (mix(prints & mask) % np.uint64(count)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
                 found, first = np.unique(bucket[order], return_index=True)
-                ends = np.append(first[1:], len(order))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)),
-                     pa.array([variants[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                     pa.array([sources[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())],
-                    names=["bucket", "variants", "sources"])
+                dealt = [part.tobytes() for part in np.split(prints[order], first[1:])] if len(found) else []
+                yield pa.RecordBatch.from_arrays([pa.array(place * count + found), pa.array(dealt, pa.binary())], names=["bucket", "prints"])
     return run
 
 
-def _meet(max_bits: int):
-    """Compares the fingerprints that share a variant within one bucket; returns a forest of the links."""
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        variants = np.frombuffer(b"".join(group["variants"]), np.uint64)
-        sources = np.frombuffer(b"".join(group["sources"]), np.uint64)
-        order = np.argsort(variants)
-        variants, sources = variants[order], sources[order]
-        same = np.flatnonzero(variants[1:] == variants[:-1])
-        left, right, step = [], [], 1
-        while len(same):
-            a, b = sources[same], sources[same + step]
-            near = np.bitwise_count(a ^ b) <= max_bits
-            pairs = np.unique(np.stack([a[near], b[near]], axis=1), axis=0)
-            left.append(pairs[:, 0])
-            right.append(pairs[:, 1])
-            step += 1
-            same = same[same + step < len(variants)]
-            same = same[variants[same] == variants[same + step]]
-        if not left:
-            return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-        a, b = forest(np.concatenate(left).view(np.int64), np.concatenate(right).view(np.int64))
+def near_forest(prints: np.ndarray, mask: np.uint64, others: tuple[int, ...], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all different ``prints`` with equal bits in ``mask`` that differ in at most ``max_bits`` of the ``others``."""
+    keys = prints & mask
+    order = np.argsort(keys)
+    prints, keys = prints[order], keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[:len(prints)]
+    sizes = np.diff(np.append(first, len(prints)))
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    few = sizes <= FEW
+    ends = np.repeat(np.where(few, first + sizes, 0), sizes)
+    at, step = np.arange(len(prints)), 1
+    while len(at := at[at + step < ends[at]]):
+        a, b = prints[at], prints[at + step]
+        near = np.bitwise_count(a ^ b) <= max_bits
+        left.append(a[near].view(np.int64))
+        right.append(b[near].view(np.int64))
+        step += 1
+    for start, size in zip(first[~few], sizes[~few]):
+        for part, rest in _agreements(others):
+            a, b = near_forest(prints[start:start + size], part, rest, max_bits)
+            left.append(a)
+            right.append(b)
+    return forest(np.concatenate(left), np.concatenate(right))
+
+
+def _meet(count: int, max_bits: int):
+    """Links the fingerprints of one bucket."""
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        a, b = near_forest(np.frombuffer(b"".join(group["prints"]), np.uint64), *PLACES[key[0] // count], max_bits)
         return pd.DataFrame({"a": a, "b": b})
     return run
 
@@ -148,16 +154,14 @@ def _meet(max_bits: int):
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values at ``max_bits`` (3 at most) or fewer bits.
 
-    Variants are spread over buckets whose number follows the number of fingerprints,
-    so a bucket's arrays keep one size however many there are.
+    The number of buckets follows the number of fingerprints, so a bucket keeps one size
+    however many there are.
     """
     if max_bits > MAX_BITS:
-        raise ValueError(f"the emitted variants meet up to {MAX_BITS} differing bits")
-    per_print = len(ONE_FLIP) + len(SAME_HALF) // 2
-    buckets = 1 + distinct.count() * per_print // VARIANTS_PER_BUCKET
-    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism * 2, buckets // 4)
-    return (distinct.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(_buckets(buckets), "bucket bigint, variants binary, sources binary")
-            .groupBy("bucket").applyInPandas(_meet(max_bits), "a bigint, b bigint").distinct())
+        raise ValueError(f"fingerprints meet if they differ in up to {MAX_BITS} bits")
+    count = 1 + distinct.count() // PRINTS_PER_BUCKET
+    return (distinct.select("fingerprint").mapInArrow(_buckets(count), "bucket bigint, prints binary")
+            .groupBy("bucket").applyInPandas(_meet(count, max_bits), "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
