@@ -4,11 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from support import duck, rows_equal
 
 from tresorium.plans import recommend_jobs as J
 from tresorium.plans import recommend_sql as Q
+from tresorium.sources.ledgers import write_grouped_table
 
 CASES = {
     "payment_options": Q.PAYMENT_OPTIONS_SQL,
@@ -110,3 +112,16 @@ def test_similar_payments_beyond_the_first_invoices(spark, monkeypatch, first):
         got.setdefault(row["request_id"], []).append(row["example_invoice_id"])
     expected = {n: [f"i{k:02d}" for k in range(60) if n * 10 <= 2 * (10 + k % 20 * 10) <= 3 * n * 10][:3] for n in (1, 5, 13, 27, 38, 60)}
     assert {n: sorted(ids) for n, ids in got.items()} == {n: ids for n, ids in expected.items() if ids}
+
+
+def test_grouped_payables_are_searched_by_vendor_without_a_shuffle(spark, tmp_path):
+    rows = [(f"i{k}", f"v{k % 7}", "EUR" if k % 3 else "USD", k) for k in range(200)] + [("none", None, "EUR", 0)]
+    df = spark.createDataFrame(rows, "invoice_id string, vendor string, currency string, n int")
+    table = write_grouped_table(df, str(tmp_path / "grouped"), "vendor", "currency")
+    first = table.withColumn("rank", F.row_number().over(Window.partitionBy("vendor", "currency").orderBy("n")))
+    assert sorted(table.collect(), key=str) == sorted(df.collect(), key=str)
+    earliest = {}
+    for row in rows:
+        earliest.setdefault(row[1:3], row[0])
+    assert sorted(r.invoice_id for r in first.where("rank = 1").collect()) == sorted(earliest.values())
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
